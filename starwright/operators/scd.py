@@ -166,6 +166,7 @@ def scd2_apply(
     spec: HistorySpec,
     offset: int | None = None,
     segment_size: int = SEGMENT_SIZE,
+    positions: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Apply the staged ``log`` in ``changes_key`` order to the versioned ``dim``.
 
@@ -173,51 +174,61 @@ def scd2_apply(
     point (including versions opened earlier in the same log); every change
     adds a version keyed ``offset + changes_key`` (default offset: the
     largest existing key).  NULL natural keys close nothing; a NULL change
-    type acts as an insert; NULL dates stay NULL.
+    type acts as an insert; NULL dates stay NULL.  ``positions`` are the
+    smallest and largest ``changes_key`` of the log when already known.
     """
     off = key_offset(dim, spec) if offset is None else offset
+    lo, hi = positions if positions is not None else log.agg(
+        F.min("changes_key"), F.max("changes_key")
+    ).first()
+    if lo is None:
+        return dim.select(*spec.columns)
     nk = spec.natural_key
-    existing = dim.select(*spec.columns).withColumn(_POS, F.lit(0).cast("bigint")).withColumn(
+    # Existing versions precede every change of the log.
+    base = lo - 1
+    existing = dim.select(*spec.columns).withColumn(_POS, F.lit(base).cast("bigint")).withColumn(
         "__is_update", F.lit(False)
     )
     # New versions keep their position and whether their change is an update.
-    added = (
-        log.select(
-            (F.lit(off).cast("bigint") + F.col("changes_key")).alias(spec.key),
-            F.col(nk),
-            *[F.col(a) for a in spec.attributes],
-            F.col("change_date").alias("effective_date"),
-            F.lit(OPEN_END).alias("expiry_date"),
-            F.lit(True).alias("is_current"),
-            F.col("changes_key").cast("bigint").alias(_POS),
-            F.coalesce(F.col("change_type") == UPDATE, F.lit(False)).alias("__is_update"),
-        )
+    added = log.select(
+        (F.lit(off).cast("bigint") + F.col("changes_key")).alias(spec.key),
+        F.col(nk),
+        *[F.col(a) for a in spec.attributes],
+        F.col("change_date").alias("effective_date"),
+        F.lit(OPEN_END).alias("expiry_date"),
+        F.lit(True).alias("is_current"),
+        F.col("changes_key").cast("bigint").alias(_POS),
+        F.coalesce(F.col("change_type") == UPDATE, F.lit(False)).alias("__is_update"),
     )
     versions = existing.unionByName(added)
 
     # Only rows with a natural key take part in closing; closed rows stay closed.
-    active = versions.where(F.col(nk).isNotNull() & (F.col("is_current") | F.col("__is_update")))
-    passive = versions.where(~(F.col(nk).isNotNull() & (F.col("is_current") | F.col("__is_update"))))
-
-    seg = F.floor(F.col(_POS) / F.lit(segment_size)).cast("bigint")
-    active = active.withColumn(_SEG, seg)
-    upd = F.when(F.col("__is_update"), F.struct(F.col(_POS).alias("pos"), F.col("effective_date").alias("date")))
-
+    takes_part = F.col(nk).isNotNull() & (F.col("is_current") | F.col("__is_update"))
+    active = versions.where(takes_part)
+    passive = versions.where(~takes_part)
+
+    one_segment = hi - base < segment_size
+    seg = F.lit(0) if one_segment else F.floor((F.col(_POS) - F.lit(base)) / F.lit(segment_size))
+    active = active.withColumn(_SEG, seg.cast("bigint"))
+    upd = F.when(
+        F.col("__is_update"), F.struct(F.col(_POS).alias("pos"), F.col("effective_date").alias("date"))
+    )
     later_in_segment = Window.partitionBy(nk, _SEG).orderBy(F.col(_POS).desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     active = active.withColumn(_NEXT, F.last(upd, ignorenulls=True).over(later_in_segment))
-
-    # First update of each (key, segment), then the first update of any later segment.
-    per_segment = active.groupBy(nk, _SEG).agg(F.min(upd).alias("__first"))
-    later_segments = Window.partitionBy(nk).orderBy(F.col(_SEG).desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    carried = per_segment.select(
-        nk, _SEG, F.last("__first", ignorenulls=True).over(later_segments).alias("__after")
-    )
-    active = active.join(carried, [nk, _SEG], "left")
-    closer = F.coalesce(F.col(_NEXT), F.col("__after"))
+    closer = F.col(_NEXT)
+    if not one_segment:
+        # First update of each (key, segment), then the first update of any later segment.
+        per_segment = active.groupBy(nk, _SEG).agg(F.min(upd).alias("__first"))
+        later_segments = Window.partitionBy(nk).orderBy(F.col(_SEG).desc()).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        carried = per_segment.select(
+            nk, _SEG, F.last("__first", ignorenulls=True).over(later_segments).alias("__after")
+        )
+        active = active.join(carried, [nk, _SEG], "left")
+        closer = F.coalesce(F.col(_NEXT), F.col("__after"))
     close = F.col("is_current") & closer.isNotNull()
     closed = active.withColumn(
         "expiry_date", F.when(close, closer.getField("date")).otherwise(F.col("expiry_date"))

@@ -17,17 +17,53 @@ from starwright.operators import scd
 from starwright.operators.scd import SHIPPER_HISTORY
 from starwright.sources.operational import SourceTables
 from starwright.sources.schemas import SHIPPER_HISTORY as HISTORY_SCHEMA
-from starwright.sources.warehouse import Warehouse, run_warehouse
+from starwright.sources.warehouse import Snapshot, Warehouse, conform, run_warehouse
 
 SEED_DATE = dt.date(1999, 1, 1)
 AS_OF = dt.date(2000, 6, 30)
 HISTORY = "dim_shipper_history"
 
 
+def publish(
+    wh: Warehouse, versions: DataFrame, closed_parts: list[str], meta: dict
+) -> Snapshot:
+    """Store ``versions`` as a new history snapshot: closed rows apart from current ones.
+
+    A closed version never changes again, so closed rows go to a part that
+    later snapshots keep listing as it is; only the current rows are
+    rewritten when the next change arrives.  The snapshot records which part
+    holds its current rows.
+    """
+    state = F.when(F.col("is_current"), F.lit("current")).otherwise(F.lit("closed"))
+    parts = wh.write_split(HISTORY, conform(versions, HISTORY_SCHEMA).withColumn("__state", state), "__state")
+    closed = [parts["closed"]] if "closed" in parts else []
+    current = parts.get("current")
+    meta = dict(meta, closed_parts=[*closed_parts, *closed], current_part=current)
+    listed = [*closed_parts, *closed, *([current] if current else [])]
+    return wh.commit(HISTORY, listed, HISTORY_SCHEMA, meta)
+
+
+def current_rows(wh: Warehouse, snap: Snapshot) -> DataFrame:
+    """The current versions of a published snapshot: only its current part is read."""
+    if not snap.meta.get("current_part"):
+        return wh.spark.createDataFrame([], HISTORY_SCHEMA)
+    return wh.spark.read.schema(HISTORY_SCHEMA).parquet(snap.meta["current_part"])
+
+
+def apply_changes(
+    wh: Warehouse, snap: Snapshot, log: DataFrame, meta: dict, positions=None
+) -> Snapshot:
+    """Apply a staged log (global ``changes_key`` positions) to a published snapshot."""
+    applied = scd.scd2_apply(
+        current_rows(wh, snap), log, SHIPPER_HISTORY, offset=snap.meta["seeded"], positions=positions
+    )
+    return publish(wh, applied, list(snap.meta["closed_parts"]), dict(snap.meta, **meta))
+
+
 def seed_history(src: SourceTables, wh: Warehouse, effective_date: dt.date = SEED_DATE) -> DataFrame:
     """Write every shipper as a current version: the history's first snapshot."""
     seeded = scd.scd2_init(src["shippers"], SHIPPER_HISTORY, effective_date)
-    snap = wh.replace(HISTORY, seeded, schema=HISTORY_SCHEMA)
+    snap = publish(wh, seeded, [], {"seeded": seeded.count(), "batches_applied": 0})
     return wh.read_snapshot(snap)
 
 
@@ -41,10 +77,9 @@ def stage_log(src: SourceTables, wh: Warehouse, order_by=("change_seq",)) -> Dat
 
 def load_history(src: SourceTables, wh: Warehouse) -> DataFrame:
     """Seed, stage, apply the whole log in arrival order, store the full history."""
-    seeded = seed_history(src, wh)
+    seed_history(src, wh)
     log = stage_log(src, wh)
-    history = scd.scd2_apply(seeded, log, SHIPPER_HISTORY)
-    snap = wh.replace(HISTORY, history, schema=HISTORY_SCHEMA)
+    snap = apply_changes(wh, wh.snapshot(HISTORY), log, {})
     return wh.read_snapshot(snap)
 
 
@@ -54,51 +89,40 @@ def apply_by_batches(
     """Apply the log batch by batch in ``changes_id`` order, one snapshot per batch.
 
     Within a batch changes apply in ``change_seq`` order, so the global order
-    is ``(changes_id, change_seq)``.  Each snapshot records the last applied
-    ``changes_id``; a rerun resumes after it, never applying a batch twice.
-    ``max_batches`` stops early (as a crash would) after that many batches.
+    is ``(changes_id, change_seq)`` and ``changes_key`` numbers it.  Each
+    snapshot records how many batches it includes and the last ``changes_id``;
+    a rerun resumes after them, never applying a batch twice.  ``max_batches``
+    stops early (as a crash would) after that many batches.
     """
-    snap = wh.snapshot(HISTORY)
-    if snap is None:
+    if wh.snapshot(HISTORY) is None:
         seed_history(src, wh)
-        snap = wh.snapshot(HISTORY)
-    staged = wh.snapshot("shipper_changes_batched")
-    if staged is None:
+    if wh.snapshot("shipper_changes_batched") is None:
         stage_log(src, wh, order_by=("changes_id", "change_seq"))
         wh.replace("shipper_changes_batched", wh.read("shipper_changes_staged"))
-        staged = wh.snapshot("shipper_changes_batched")
-    log = wh.read_snapshot(staged)
-    # Batch ids are few next to changes; each is one small aggregate row.
-    batch_ids = [
-        r[0]
-        for r in log.select("changes_id").distinct().orderBy(F.col("changes_id").asc_nulls_first()).collect()
-    ]
-    done = snap.meta.get("batches_applied", 0)
+    log = wh.read("shipper_changes_batched")
+    # One small row per batch: its id and the positions of its changes.
+    batches = (
+        log.groupBy("changes_id")
+        .agg(F.min("changes_key").alias("lo"), F.max("changes_key").alias("hi"))
+        .orderBy(F.col("changes_id").asc_nulls_first())
+        .collect()
+    )
+    batch_ids = [b["changes_id"] for b in batches]
+    snap = wh.snapshot(HISTORY)
+    done = snap.meta["batches_applied"]
     if done and batch_ids[done - 1] != snap.meta.get("last_changes_id"):
         raise RuntimeError("the stored history does not match the staged log's batches")
-    pending = batch_ids[done:]
-    applied = 0
-    for batch in pending:
-        if max_batches is not None and applied >= max_batches:
+    for i, b in enumerate(batches[done:]):
+        if max_batches is not None and i >= max_batches:
             break
-        current = wh.read_snapshot(snap)
+        batch = b["changes_id"]
         part = log.where(
             F.col("changes_id").isNull() if batch is None else F.col("changes_id") == F.lit(batch)
         )
-        first_key = part.agg(F.min("changes_key")).first()[0]
-        if first_key is None:
-            continue
-        # changes_key is the global position; the history already holds
-        # first_key - 1 of the log's versions on top of the seed.
-        offset = scd.key_offset(current, SHIPPER_HISTORY) - (first_key - 1)
-        history = scd.scd2_apply(current, part, SHIPPER_HISTORY, offset=offset)
-        snap = wh.replace(
-            HISTORY,
-            history,
-            schema=HISTORY_SCHEMA,
-            meta={"last_changes_id": batch, "batches_applied": done + applied + 1},
+        snap = apply_changes(
+            wh, snap, part, {"last_changes_id": batch, "batches_applied": done + i + 1},
+            positions=(b["lo"], b["hi"]),
         )
-        applied += 1
     return wh.read_snapshot(snap)
 
 

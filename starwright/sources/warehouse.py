@@ -121,20 +121,37 @@ class Warehouse:
         return bool(self._versions(table))
 
     # ------------------------------------------------------------------ write
-    def _commit(
-        self, table: str, parts: list[str], schema: T.StructType, meta: dict | None
+    def commit(
+        self, table: str, parts: list[str], schema: T.StructType, meta: dict | None = None
     ) -> Snapshot:
+        """Make a new version listing ``parts`` visible, atomically."""
         versions = self._versions(table)
         version = (versions[-1] + 1) if versions else 1
         body = {"parts": parts, "schema": schema.json(), "meta": meta or {}}
         self._write_manifest(table, version, body)
         return Snapshot(table, version, tuple(parts), schema, meta or {})
 
-    def _write_part(self, table: str, df: DataFrame) -> str:
+    def write_part(self, table: str, df: DataFrame) -> str:
+        """Write ``df`` as a new, not yet visible part of ``table``; return its path."""
         part = self._new_part(table)
         df.write.mode("errorifexists").parquet(part)
         return part
 
+    def write_split(self, table: str, df: DataFrame, by: str) -> dict[str, str]:
+        """Write ``df`` in one job as new parts, one per value of string column ``by``.
+
+        ``by`` itself is not stored.  Returns value -> part path for the
+        values present.
+        """
+        part = self._new_part(table)
+        df.write.mode("errorifexists").partitionBy(by).parquet(part)
+        out = {}
+        for status in self._fs.listStatus(self._Path(part)):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{by}="):
+                out[name.split("=", 1)[1]] = f"{part}/{name}"
+        return out
+
     def replace(
         self,
         table: str,
@@ -149,8 +166,8 @@ class Warehouse:
         """
         if schema is not None:
             df = conform(df, schema)
-        part = self._write_part(table, df)
-        return self._commit(table, [part], df.schema, meta)
+        part = self.write_part(table, df)
+        return self.commit(table, [part], df.schema, meta)
 
     def append(
         self, table: str, df: DataFrame, meta: dict | None = None
@@ -160,14 +177,14 @@ class Warehouse:
         if current is None:
             raise ValueError(f"table {table} does not exist")
         df = conform(df, current.schema)
-        part = self._write_part(table, df)
+        part = self.write_part(table, df)
         merged_meta = dict(current.meta)
         merged_meta.update(meta or {})
-        return self._commit(table, list(current.parts) + [part], current.schema, merged_meta)
+        return self.commit(table, list(current.parts) + [part], current.schema, merged_meta)
 
     def create_empty(self, table: str, schema: T.StructType) -> Snapshot:
         """Create (or replace with) an empty table of ``schema``."""
-        return self._commit(table, [], schema, {})
+        return self.commit(table, [], schema, {})
 
     # ------------------------------------------------------------------- read
     def read(self, table: str, version: int | None = None) -> DataFrame:

@@ -11,21 +11,16 @@ twice; the stream's own checkpoint tracks which input files were consumed.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from starwright.operators import scd
-from starwright.operators.scd import SHIPPER_HISTORY
+from starwright.plans.shipper_history import HISTORY, apply_changes, seed_history
 from starwright.sources.operational import SourceTables, table_path, verify_schema
 from starwright.sources.schemas import SHIPPER_CHANGES
-from starwright.sources.schemas import SHIPPER_HISTORY as HISTORY_SCHEMA
 from starwright.sources.warehouse import Warehouse, run_warehouse
 
-HISTORY = "dim_shipper_history"
 QUARANTINE = "shipper_changes_rejected"
-SEED_DATE = dt.date(1999, 1, 1)
 QUARANTINE_SCHEMA = T.StructType(
     SHIPPER_CHANGES.fields + [T.StructField("failed_rule", T.StringType(), False)]
 )
@@ -48,16 +43,12 @@ class HistoryApplier:
     def __init__(self, wh: Warehouse):
         self.wh = wh
 
-    def seed(self, shippers: DataFrame, effective_date: dt.date = SEED_DATE) -> None:
+    def seed(self, src: SourceTables) -> None:
         if self.wh.exists(HISTORY):
             return
-        seeded = scd.scd2_init(shippers, SHIPPER_HISTORY, effective_date)
-        self.wh.replace(
-            HISTORY,
-            seeded,
-            schema=HISTORY_SCHEMA,
-            meta={"batch_id": -1, "accepted": 0, "seeded": seeded.count()},
-        )
+        seed_history(src, self.wh)
+        snap = self.wh.snapshot(HISTORY)
+        self.wh.commit(HISTORY, list(snap.parts), snap.schema, dict(snap.meta, batch_id=-1, accepted=0))
         self.wh.create_empty(QUARANTINE, QUARANTINE_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -70,21 +61,13 @@ class HistoryApplier:
         accepted = snap.meta["accepted"]
         log = scd.stage_changes(batch, ("change_seq",), start=accepted + 1)
         added = log.count()
-        history = scd.scd2_apply(
-            self.wh.read_snapshot(snap), log, SHIPPER_HISTORY, offset=snap.meta["seeded"]
-        )
-        self.wh.replace(
-            HISTORY,
-            history,
-            schema=HISTORY_SCHEMA,
-            meta={"batch_id": batch_id, "accepted": accepted + added, "seeded": snap.meta["seeded"]},
-        )
+        apply_changes(self.wh, snap, log, {"batch_id": batch_id, "accepted": accepted + added})
 
 
 def run_stream(spark: SparkSession, source_dir: str, wh: Warehouse) -> DataFrame:
     """Apply every change available now, then return the published history."""
     applier = HistoryApplier(wh)
-    applier.seed(SourceTables(spark, source_dir)["shippers"])
+    applier.seed(SourceTables(spark, source_dir))
     query = (
         read_change_stream(spark, source_dir)
         .writeStream.foreachBatch(applier)
