@@ -44,16 +44,18 @@ def csv_export(df: DataFrame, path: str) -> str:
     return path
 
 
+# The reader maps an unquoted empty field to its null token and a quoted one
+# ("") to the empty string; a token that never occurs in text keeps them apart.
+_READ_NULL_TOKEN = "\u0000"
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read exported CSV files back with every column as a string."""
+    """Read exported CSV files back with every column as a string.
+
+    An empty unquoted field (a NULL) reads back as NULL and ``""`` as the
+    empty string.
+    """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     opts = dict(_CSV_OPTIONS)
-    opts.pop("emptyValue")
-    return (
-        spark.read.schema(schema)
-        .options(**opts)
-        .option("multiLine", "true")
-        .option("emptyValue", "")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    opts.update({"emptyValue": "", "nullValue": _READ_NULL_TOKEN, "multiLine": "true", "mode": "FAILFAST"})
+    return spark.read.schema(schema).options(**opts).csv(path)

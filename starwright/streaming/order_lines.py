@@ -25,11 +25,14 @@ UNMATCHED_COLUMNS = ["order_id", "product_id", "unit_price", "quantity", "reason
 
 
 def read_line_stream(spark: SparkSession, source_dir: str, table: str = "order_details") -> DataFrame:
-    """``<source_dir>/<table>.parquet`` (and later files of that name) as a stream."""
+    """``<source_dir>/<table>.parquet`` and later arrivals ``<table>*.parquet`` as a stream.
+
+    Files are taken one per micro-batch, oldest first.
+    """
     verify_schema(spark.read.parquet(table_path(source_dir, table)).schema, ORDER_DETAILS, table)
     return (
         spark.readStream.schema(ORDER_DETAILS)
-        .option("pathGlobFilter", f"{table}.parquet")
+        .option("pathGlobFilter", f"{table}*.parquet")
         .option("maxFilesPerTrigger", 1)
         .parquet(source_dir)
     )

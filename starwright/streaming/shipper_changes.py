@@ -27,11 +27,14 @@ QUARANTINE_SCHEMA = T.StructType(
 
 
 def read_change_stream(spark: SparkSession, source_dir: str, table: str = "shipper_changes") -> DataFrame:
-    """``<source_dir>/<table>.parquet`` (and later files of that name) as a stream."""
+    """``<source_dir>/<table>.parquet`` and later arrivals ``<table>*.parquet`` as a stream.
+
+    Files are taken one per micro-batch, oldest first.
+    """
     verify_schema(spark.read.parquet(table_path(source_dir, table)).schema, SHIPPER_CHANGES, table)
     return (
         spark.readStream.schema(SHIPPER_CHANGES)
-        .option("pathGlobFilter", f"{table}.parquet")
+        .option("pathGlobFilter", f"{table}*.parquet")
         .option("maxFilesPerTrigger", 1)
         .parquet(source_dir)
     )
