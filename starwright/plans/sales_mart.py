@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starwright.functions.slices import SALES_SLICE, Slice
 from starwright.operators import checks, dimensions, facts, star
 from starwright.operators.keys import assign_surrogate_keys
+from starwright.plans.parallel import run_together
 from starwright.sources.operational import SourceTables
 from starwright.sources.warehouse import Warehouse, run_warehouse
 
@@ -59,24 +60,26 @@ def store_dimension(wh: Warehouse, name: str, dim: DataFrame, key: str) -> DataF
 
 
 def build_sales_dimensions(src: SourceTables, wh: Warehouse) -> dict[str, DataFrame]:
-    """Build, check and store the four sales dimensions."""
-    return {
-        "dim_day": store_dimension(
-            wh, "dim_day", dimensions.dim_day_from_data(src["order_headers"], "order_date"), "day_key"
-        ),
-        "dim_employee": store_dimension(
-            wh, "dim_employee", dimensions.dim_employee(src["employees"]), "employee_key"
-        ),
-        "dim_customer": store_dimension(
-            wh, "dim_customer", dimensions.dim_customer(src["customers"]), "customer_key"
-        ),
-        "dim_product": store_dimension(
-            wh,
-            "dim_product",
-            dimensions.dim_product(src["products"], src["categories"]),
-            "product_key",
-        ),
-    }
+    """Build, check and store the four sales dimensions, side by side."""
+    return run_together(
+        {
+            "dim_day": lambda: store_dimension(
+                wh, "dim_day", dimensions.dim_day_from_data(src["order_headers"], "order_date"), "day_key"
+            ),
+            "dim_employee": lambda: store_dimension(
+                wh, "dim_employee", dimensions.dim_employee(src["employees"]), "employee_key"
+            ),
+            "dim_customer": lambda: store_dimension(
+                wh, "dim_customer", dimensions.dim_customer(src["customers"]), "customer_key"
+            ),
+            "dim_product": lambda: store_dimension(
+                wh,
+                "dim_product",
+                dimensions.dim_product(src["products"], src["categories"]),
+                "product_key",
+            ),
+        }
+    )
 
 
 def sales_fact(src: SourceTables, dims: dict[str, DataFrame], orders_filter=None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators import dimensions, drill, facts
+from starwright.plans.parallel import run_together
 from starwright.plans.sales_mart import store_dimension
 from starwright.sources.operational import SourceTables
 from starwright.sources.warehouse import Warehouse, run_warehouse
@@ -40,23 +41,25 @@ class ShipmentMart:
 def build_dimensions(src: SourceTables, wh: Warehouse) -> dict[str, DataFrame]:
     """Store the fixed 1997 calendar and the customer, employee, product and shipper dimensions."""
     spark = src.spark
-    return {
-        "dim_day": store_dimension(
-            wh, "dim_day", dimensions.dim_day_between(spark, CALENDAR_START, CALENDAR_END), "day_key"
-        ),
-        "dim_customer": store_dimension(
-            wh, "dim_customer", dimensions.dim_customer(src["customers"]), "customer_key"
-        ),
-        "dim_employee": store_dimension(
-            wh, "dim_employee", dimensions.dim_employee(src["employees"]), "employee_key"
-        ),
-        "dim_product": store_dimension(
-            wh, "dim_product", dimensions.dim_product(src["products"], src["categories"]), "product_key"
-        ),
-        "dim_shipper": store_dimension(
-            wh, "dim_shipper", dimensions.dim_shipper(src["shippers"]), "shipper_key"
-        ),
-    }
+    return run_together(
+        {
+            "dim_day": lambda: store_dimension(
+                wh, "dim_day", dimensions.dim_day_between(spark, CALENDAR_START, CALENDAR_END), "day_key"
+            ),
+            "dim_customer": lambda: store_dimension(
+                wh, "dim_customer", dimensions.dim_customer(src["customers"]), "customer_key"
+            ),
+            "dim_employee": lambda: store_dimension(
+                wh, "dim_employee", dimensions.dim_employee(src["employees"]), "employee_key"
+            ),
+            "dim_product": lambda: store_dimension(
+                wh, "dim_product", dimensions.dim_product(src["products"], src["categories"]), "product_key"
+            ),
+            "dim_shipper": lambda: store_dimension(
+                wh, "dim_shipper", dimensions.dim_shipper(src["shippers"]), "shipper_key"
+            ),
+        }
+    )
 
 
 def load_shipment_mart(
@@ -69,16 +72,22 @@ def load_shipment_mart(
     """
     dims = build_dimensions(src, wh)
     headers, details = src["order_headers"], src["order_details"]
-    wh.replace(
-        "fact_orders",
-        facts.fact_orders(headers, details, dims["dim_product"], dims["dim_customer"], dims["dim_day"]),
-    )
-    wh.replace(
-        "fact_shipments",
-        facts.fact_shipments(
-            headers, details, dims["dim_product"], dims["dim_customer"], dims["dim_day"],
-            dims["dim_shipper"], date_col=shipment_date,
-        ),
+    run_together(
+        {
+            "fact_orders": lambda: wh.replace(
+                "fact_orders",
+                facts.fact_orders(
+                    headers, details, dims["dim_product"], dims["dim_customer"], dims["dim_day"]
+                ),
+            ),
+            "fact_shipments": lambda: wh.replace(
+                "fact_shipments",
+                facts.fact_shipments(
+                    headers, details, dims["dim_product"], dims["dim_customer"], dims["dim_day"],
+                    dims["dim_shipper"], date_col=shipment_date,
+                ),
+            ),
+        }
     )
     return ShipmentMart(wh)
 
