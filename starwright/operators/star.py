@@ -24,10 +24,18 @@ DOLLARS = "decimal(38,2)"
 
 @dataclass(frozen=True)
 class Star:
-    """A fact and its dimensions: ``dimensions[role] = (table, key column)``."""
+    """A fact and its dimensions: ``dimensions[role] = (table, key column)``.
+
+    ``clustered_by`` names a dimension role whose key the stored fact is
+    sorted on (the day, for facts loaded by this library).  A slice on that
+    dimension then also bounds the fact's key by the smallest and largest
+    matching key, a range Parquet checks against row-group statistics so
+    non-matching row groups are never read.
+    """
 
     fact: DataFrame
     dimensions: Mapping[str, tuple[DataFrame, str]]
+    clustered_by: str | None = None
 
 
 def star_rows(
@@ -42,6 +50,14 @@ def star_rows(
     """
     roles = list(dict.fromkeys([*attributes, *(where.roles() if where else [])]))
     rows = star.fact
+    if where is not None and star.clustered_by in where.roles():
+        dim, key = star.dimensions[star.clustered_by]
+        # One tiny aggregate over the filtered dimension.
+        lo, hi = dim.where(where.predicate(star.clustered_by)).agg(F.min(key), F.max(key)).first()
+        if lo is None:
+            rows = rows.where(F.lit(False))
+        else:
+            rows = rows.where(F.col(key).between(lo, hi))
     for role in roles:
         dim, key = star.dimensions[role]
         pred = where.predicate(role) if where else None

@@ -44,6 +44,7 @@ class SalesStar:
                 "customer": (self.table("dim_customer"), "customer_key"),
                 "day": (day_view(self.table("dim_day")), "day_key"),
             },
+            clustered_by="day",
         )
 
 
@@ -99,10 +100,19 @@ def load_sales_star(src: SourceTables, wh: Warehouse) -> SalesStar:
     A rerun replaces every table with the same rows.
     """
     dims = build_sales_dimensions(src, wh)
-    wh.replace("fact_sales", sales_fact(src, dims))
+    wh.replace("fact_sales", cluster_by_day(sales_fact(src, dims)))
     return SalesStar(wh)
 
 
+def cluster_by_day(fact: DataFrame) -> DataFrame:
+    """Sort each output file by day so row groups cover narrow day ranges.
+
+    A local sort per task, no shuffle: date-sliced reports then skip the row
+    groups outside their days.
+    """
+    return fact.sortWithinPartitions("day_key")
+
+
 def _sources(spark: SparkSession, source_dir: str) -> SourceTables:
     return SourceTables(spark, source_dir)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwright.operators import facts
 from starwright.plans.sales_increments import FACT, FACT_SCHEMA, GRAIN, MEASURES
-from starwright.plans.sales_mart import build_sales_dimensions
+from starwright.plans.sales_mart import build_sales_dimensions, cluster_by_day
 from starwright.sources.operational import SourceTables, table_path, verify_schema
 from starwright.sources.schemas import ORDER_DETAILS
 from starwright.sources.warehouse import Warehouse, run_warehouse
@@ -78,7 +78,7 @@ class FactMerger:
             d["dim_product"], d["dim_employee"], d["dim_customer"], d["dim_day"],
         )
         merged = facts.merge_at_grain(self.wh.read_snapshot(fact_snap), delta, GRAIN, MEASURES)
-        self.wh.replace(FACT, merged, schema=FACT_SCHEMA, meta={"batch_id": batch_id})
+        self.wh.replace(FACT, cluster_by_day(merged), schema=FACT_SCHEMA, meta={"batch_id": batch_id})
 
 
 def run_stream(spark: SparkSession, source_dir: str, wh: Warehouse) -> DataFrame:
