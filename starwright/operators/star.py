@@ -10,7 +10,7 @@ filtered dimension when its measured size allows).
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,12 +30,15 @@ class Star:
     sorted on (the day, for facts loaded by this library).  A slice on that
     dimension then also bounds the fact's key by the smallest and largest
     matching key, a range Parquet checks against row-group statistics so
-    non-matching row groups are never read.
+    non-matching row groups are never read.  ``fact_for_days``, when given,
+    returns the fact restricted to the partitions holding a filtered set of
+    that dimension's rows, so a sliced report reads only those partitions.
     """
 
     fact: DataFrame
     dimensions: Mapping[str, tuple[DataFrame, str]]
     clustered_by: str | None = None
+    fact_for_days: Callable[[DataFrame], DataFrame] | None = None
 
 
 def star_rows(
@@ -52,8 +55,11 @@ def star_rows(
     rows = star.fact
     if where is not None and star.clustered_by in where.roles():
         dim, key = star.dimensions[star.clustered_by]
+        days = dim.where(where.predicate(star.clustered_by))
+        if star.fact_for_days is not None:
+            rows = star.fact_for_days(days)
         # One tiny aggregate over the filtered dimension.
-        lo, hi = dim.where(where.predicate(star.clustered_by)).agg(F.min(key), F.max(key)).first()
+        lo, hi = days.agg(F.min(key), F.max(key)).first()
         if lo is None:
             rows = rows.where(F.lit(False))
         else:

@@ -18,7 +18,8 @@ from starwright.operators import checks, dimensions, facts, star
 from starwright.operators.keys import assign_surrogate_keys
 from starwright.plans.parallel import run_together
 from starwright.sources.operational import SourceTables
-from starwright.sources.warehouse import Warehouse, run_warehouse
+from starwright.sources.schemas import SALES_FACT
+from starwright.sources.warehouse import Snapshot, Warehouse, conform, run_warehouse
 
 SALES_SOURCES = (
     "order_headers", "order_details", "products", "categories", "employees", "customers",
@@ -35,9 +36,15 @@ class SalesStar:
     def table(self, name: str) -> DataFrame:
         return self.warehouse.read(name)
 
+    def fact_for_days(self, days: DataFrame) -> DataFrame:
+        """The stored fact, reading only the month partitions of ``days``."""
+        snap = self.warehouse.snapshot(FACT)
+        months = [r[0] for r in days.select(month_key("full_date")).distinct().collect()]
+        return self.warehouse.read_partitions(snap, months)
+
     def star(self) -> star.Star:
         return star.Star(
-            self.table("fact_sales"),
+            self.table(FACT),
             {
                 "product": (self.table("dim_product"), "product_key"),
                 "employee": (self.table("dim_employee"), "employee_key"),
@@ -45,6 +52,7 @@ class SalesStar:
                 "day": (day_view(self.table("dim_day")), "day_key"),
             },
             clustered_by="day",
+            fact_for_days=self.fact_for_days,
         )
 
 
@@ -100,17 +108,32 @@ def load_sales_star(src: SourceTables, wh: Warehouse) -> SalesStar:
     A rerun replaces every table with the same rows.
     """
     dims = build_sales_dimensions(src, wh)
-    wh.replace("fact_sales", cluster_by_day(sales_fact(src, dims)))
+    store_sales_fact(wh, sales_fact(src, dims))
     return SalesStar(wh)
 
 
-def cluster_by_day(fact: DataFrame) -> DataFrame:
-    """Sort each output file by day so row groups cover narrow day ranges.
+FACT = "fact_sales"
+MONTH = "__month"
+
+
+def month_key(date_col: str) -> F.Column:
+    """``yyyymm`` of a date: the partition of the stored sales fact."""
+    return (F.year(date_col) * 100 + F.month(date_col)).alias(MONTH)
+
+
+def store_sales_fact(
+    wh: Warehouse, fact: DataFrame, base: Snapshot | None = None, meta: dict | None = None
+) -> Snapshot:
+    """Store the sales fact partitioned by month and sorted by day within each file.
 
-    A local sort per task, no shuffle: date-sliced reports then skip the row
-    groups outside their days.
+    Month partitions let a merge rewrite only the months it touches and let
+    reports read only the months they ask for; the day sort (a local sort,
+    no shuffle) makes row groups cover narrow day ranges.  With ``base``,
+    months ``fact`` does not hold keep their stored rows.
     """
-    return fact.sortWithinPartitions("day_key")
+    rows = conform(fact, SALES_FACT).withColumn(MONTH, month_key("full_date"))
+    rows = rows.sortWithinPartitions(MONTH, "day_key")
+    return wh.replace_partitions(FACT, rows, MONTH, base=base, meta=meta)
 
 
 def _sources(spark: SparkSession, source_dir: str) -> SourceTables:

@@ -133,3 +133,17 @@ SHIPPER_HISTORY = _fields(
     ("expiry_date", _D),
     ("is_current", T.BooleanType()),
 )
+
+# The sales fact: four surrogate keys, their natural values and two measures.
+SALES_FACT = _fields(
+    ("product_key", _L),
+    ("employee_key", _L),
+    ("customer_key", _L),
+    ("day_key", _L),
+    ("product_id", _L),
+    ("employee_id", _L),
+    ("customer_id", _S),
+    ("full_date", _D),
+    ("quantity_ordered", _L),
+    ("order_dollars", T.DecimalType(38, 2)),
+)

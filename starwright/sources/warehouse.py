@@ -28,6 +28,8 @@ from pyspark.sql import types as T
 
 _MANIFESTS = "_versions"
 _PARTS = "parts"
+# Manifest metadata of a partitioned table: partition value -> its part paths.
+PARTITIONS = "partitions"
 
 
 @dataclass(frozen=True)
@@ -146,6 +148,8 @@ class Warehouse:
         part = self._new_part(table)
         df.write.mode("errorifexists").partitionBy(by).parquet(part)
         out = {}
+        if not self._fs.exists(self._Path(part)):
+            return out
         for status in self._fs.listStatus(self._Path(part)):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith(f"{by}="):
@@ -182,6 +186,36 @@ class Warehouse:
         merged_meta.update(meta or {})
         return self.commit(table, list(current.parts) + [part], current.schema, merged_meta)
 
+    def replace_partitions(
+        self,
+        table: str,
+        df: DataFrame,
+        by: str,
+        base: Snapshot | None = None,
+        meta: dict | None = None,
+    ) -> Snapshot:
+        """Write ``df`` split by column ``by``, replacing only the partitions it holds.
+
+        Partitions of ``base`` that ``df`` has no rows for are listed again
+        unchanged, so a merge that touches a few months rewrites only those
+        months.  The new version becomes visible atomically, as with
+        :meth:`replace`; ``by`` is not stored as a column.
+        """
+        partitions = dict(base.meta.get(PARTITIONS, {})) if base is not None else {}
+        for value, path in self.write_split(table, df, by).items():
+            partitions[value] = [path]
+        schema = T.StructType([f for f in df.schema.fields if f.name != by])
+        parts = [p for value in sorted(partitions) for p in partitions[value]]
+        return self.commit(table, parts, schema, dict(meta or {}, **{PARTITIONS: partitions}))
+
+    def read_partitions(self, snap: Snapshot, values) -> DataFrame:
+        """Only the named partitions of a partitioned snapshot."""
+        stored = snap.meta.get(PARTITIONS, {})
+        paths = [p for v in sorted({str(v) for v in values}) for p in stored.get(v, [])]
+        if not paths:
+            return self.spark.createDataFrame([], snap.schema)
+        return self.spark.read.schema(snap.schema).parquet(*paths)
+
     def create_empty(self, table: str, schema: T.StructType) -> Snapshot:
         """Create (or replace with) an empty table of ``schema``."""
         return self.commit(table, [], schema, {})

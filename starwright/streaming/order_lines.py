@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.operators import facts
-from starwright.plans.sales_increments import FACT, FACT_SCHEMA, GRAIN, MEASURES
-from starwright.plans.sales_mart import build_sales_dimensions, cluster_by_day
+from starwright.plans.sales_increments import merge_into_fact
+from starwright.plans.sales_mart import FACT, build_sales_dimensions, store_sales_fact
 from starwright.sources.operational import SourceTables, table_path, verify_schema
-from starwright.sources.schemas import ORDER_DETAILS
+from starwright.sources.schemas import ORDER_DETAILS, SALES_FACT
 from starwright.sources.warehouse import Warehouse, run_warehouse
 
 UNMATCHED = "fact_sales_unmatched"
@@ -46,7 +46,7 @@ class FactMerger:
         self.wh = wh
         self.dims = build_sales_dimensions(src, wh)
         if not wh.exists(FACT):
-            wh.replace(FACT, src.spark.createDataFrame([], FACT_SCHEMA), meta={"batch_id": -1})
+            store_sales_fact(wh, src.spark.createDataFrame([], SALES_FACT), meta={"batch_id": -1})
         if not wh.exists(UNMATCHED):
             wh.replace(
                 UNMATCHED,
@@ -77,8 +77,7 @@ class FactMerger:
             facts.order_lines(lines, orders),
             d["dim_product"], d["dim_employee"], d["dim_customer"], d["dim_day"],
         )
-        merged = facts.merge_at_grain(self.wh.read_snapshot(fact_snap), delta, GRAIN, MEASURES)
-        self.wh.replace(FACT, cluster_by_day(merged), schema=FACT_SCHEMA, meta={"batch_id": batch_id})
+        merge_into_fact(self.wh, fact_snap, delta, {"batch_id": batch_id})
 
 
 def run_stream(spark: SparkSession, source_dir: str, wh: Warehouse) -> DataFrame:
