@@ -50,7 +50,9 @@ def test_sales_fact_shuffles_lines_once(spark, small_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # Without broadcasts: orders and lines on order_id, the natural-grain
-    # aggregate, then both sides of each of the four dimension joins.
+    # aggregate (range-partitioned by month), then both sides of each of the
+    # four dimension joins.
     assert text.count("Exchange hashpartitioning(order_id") == 2
-    assert text.count("Exchange hashpartitioning") == 3 + 2 * 4
+    assert text.count("Exchange rangepartitioning(__month") == 1
+    assert text.count("Exchange hashpartitioning") == 2 + 2 * 4
     assert "IsNotNull(order_id)" in text
