@@ -150,11 +150,19 @@ def reconcile(
 def reconcile_totals(
     left: DataFrame, right: DataFrame, names: tuple[str, str] = ("star_total", "source_total")
 ) -> DataFrame:
-    """Compare two one-row totals: ``match`` when both are NULL or they are equal."""
+    """Compare two one-row totals: ``match`` when both are NULL or they are equal.
+
+    Both totals are tagged and unioned, then folded into one row by a global
+    aggregate, so no join is needed.
+    """
     lname, rname = names
-    l = left.select(F.col(left.columns[0]).cast(DOLLARS).alias(lname), F.lit(1).alias("__one"))
-    r = right.select(F.col(right.columns[0]).cast(DOLLARS).alias(rname), F.lit(1).alias("__one"))
-    both = l.join(r, "__one")
+    tagged = left.select(F.lit(0).alias("__side"), F.col(left.columns[0]).cast(DOLLARS).alias("__v")).unionAll(
+        right.select(F.lit(1).alias("__side"), F.col(right.columns[0]).cast(DOLLARS).alias("__v"))
+    )
+    both = tagged.agg(
+        F.max(F.when(F.col("__side") == 0, F.col("__v"))).alias(lname),
+        F.max(F.when(F.col("__side") == 1, F.col("__v"))).alias(rname),
+    )
     lv, rv = F.col(lname), F.col(rname)
     diff = (lv - rv).cast(DOLLARS)
     status = F.when(
