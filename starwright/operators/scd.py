@@ -160,34 +160,39 @@ def scd2_append(dim: DataFrame, log: DataFrame, spec: HistorySpec, offset: int |
 # ------------------------------------------------------------- the whole log
 
 
-def scd2_apply(
+def versions_with_closer(
     dim: DataFrame,
     log: DataFrame,
     spec: HistorySpec,
     offset: int | None = None,
     segment_size: int = SEGMENT_SIZE,
     positions: tuple[int, int] | None = None,
-) -> DataFrame:
-    """Apply the staged ``log`` in ``changes_key`` order to the versioned ``dim``.
-
-    An ``Update`` closes every version of its natural key current at that
-    point (including versions opened earlier in the same log); every change
-    adds a version keyed ``offset + changes_key`` (default offset: the
-    largest existing key).  NULL natural keys close nothing; a NULL change
-    type acts as an insert; NULL dates stay NULL.  ``positions`` are the
-    smallest and largest ``changes_key`` of the log when already known.
+    carry: str | None = None,
+) -> DataFrame | None:
+    """Existing and new versions, each current one with the update that closes it.
+
+    Returns ``spec.columns`` plus ``__pos`` (the version's position; existing
+    versions sit just before the log) and ``__closer``: a struct of the
+    closing update's ``pos`` and ``date`` (and its ``carry`` column, when
+    named), or NULL for versions the log leaves open or that were already
+    closed.  ``carry`` is copied onto new versions too; existing versions
+    get NULL.  None when the log is empty.
     """
     off = key_offset(dim, spec) if offset is None else offset
     lo, hi = positions if positions is not None else log.agg(
         F.min("changes_key"), F.max("changes_key")
     ).first()
     if lo is None:
-        return dim.select(*spec.columns)
+        return None
     nk = spec.natural_key
+    carried = [carry] if carry else []
     # Existing versions precede every change of the log.
     base = lo - 1
-    existing = dim.select(*spec.columns).withColumn(_POS, F.lit(base).cast("bigint")).withColumn(
-        "__is_update", F.lit(False)
+    existing = dim.select(
+        *spec.columns,
+        F.lit(base).cast("bigint").alias(_POS),
+        F.lit(False).alias("__is_update"),
+        *[F.lit(None).cast(log.schema[c].dataType).alias(c) for c in carried],
     )
     # New versions keep their position and whether their change is an update.
     added = log.select(
@@ -199,6 +204,7 @@ def scd2_apply(
         F.lit(True).alias("is_current"),
         F.col("changes_key").cast("bigint").alias(_POS),
         F.coalesce(F.col("change_type") == UPDATE, F.lit(False)).alias("__is_update"),
+        *[F.col(c) for c in carried],
     )
     versions = existing.unionByName(added)
 
@@ -211,7 +217,12 @@ def scd2_apply(
     seg = F.lit(0) if one_segment else F.floor((F.col(_POS) - F.lit(base)) / F.lit(segment_size))
     active = active.withColumn(_SEG, seg.cast("bigint"))
     upd = F.when(
-        F.col("__is_update"), F.struct(F.col(_POS).alias("pos"), F.col("effective_date").alias("date"))
+        F.col("__is_update"),
+        F.struct(
+            F.col(_POS).alias("pos"),
+            F.col("effective_date").alias("date"),
+            *[F.col(c).alias(c) for c in carried],
+        ),
     )
     later_in_segment = Window.partitionBy(nk, _SEG).orderBy(F.col(_POS).desc()).rowsBetween(
         Window.unboundedPreceding, -1
@@ -224,16 +235,51 @@ def scd2_apply(
         later_segments = Window.partitionBy(nk).orderBy(F.col(_SEG).desc()).rowsBetween(
             Window.unboundedPreceding, -1
         )
-        carried = per_segment.select(
+        following = per_segment.select(
             nk, _SEG, F.last("__first", ignorenulls=True).over(later_segments).alias("__after")
         )
-        active = active.join(carried, [nk, _SEG], "left")
+        active = active.join(following, [nk, _SEG], "left")
         closer = F.coalesce(F.col(_NEXT), F.col("__after"))
-    close = F.col("is_current") & closer.isNotNull()
-    closed = active.withColumn(
-        "expiry_date", F.when(close, closer.getField("date")).otherwise(F.col("expiry_date"))
-    ).withColumn("is_current", F.when(close, F.lit(False)).otherwise(F.col("is_current")))
-    return closed.select(*spec.columns).unionByName(passive.select(*spec.columns))
+    closer = F.when(F.col("is_current"), closer)
+    null_closer = F.lit(None).cast(active.select(closer.alias("c")).schema["c"].dataType)
+    out_cols = [*spec.columns, _POS, *carried]
+    return active.select(*out_cols, closer.alias(CLOSER)).unionByName(
+        passive.select(*out_cols, null_closer.alias(CLOSER))
+    )
+
+
+CLOSER = "__closer"
+
+
+def close_versions(versions: DataFrame) -> DataFrame:
+    """Apply each version's closer: not current, expiring on the update's date."""
+    closed = F.col(CLOSER).isNotNull()
+    return versions.withColumn(
+        "expiry_date", F.when(closed, F.col(CLOSER).getField("date")).otherwise(F.col("expiry_date"))
+    ).withColumn("is_current", F.when(closed, F.lit(False)).otherwise(F.col("is_current")))
+
+
+def scd2_apply(
+    dim: DataFrame,
+    log: DataFrame,
+    spec: HistorySpec,
+    offset: int | None = None,
+    segment_size: int = SEGMENT_SIZE,
+    positions: tuple[int, int] | None = None,
+) -> DataFrame:
+    """Apply the staged ``log`` in ``changes_key`` order to the versioned ``dim``.
+
+    An ``Update`` closes every version of its natural key current at that
+    point (including versions opened earlier in the same log); every change
+    adds a version keyed ``offset + changes_key`` (default offset: the
+    largest existing key).  NULL natural keys close nothing; a NULL change
+    type acts as an insert; NULL dates stay NULL.  ``positions`` are the
+    smallest and largest ``changes_key`` of the log when already known.
+    """
+    versions = versions_with_closer(dim, log, spec, offset, segment_size, positions)
+    if versions is None:
+        return dim.select(*spec.columns)
+    return close_versions(versions).select(*spec.columns)
 
 
 def current_versions(history: DataFrame) -> DataFrame:

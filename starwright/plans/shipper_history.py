@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starwright.operators import scd
 from starwright.operators.scd import SHIPPER_HISTORY
@@ -22,6 +23,9 @@ from starwright.sources.warehouse import Snapshot, Warehouse, conform, run_wareh
 SEED_DATE = dt.date(1999, 1, 1)
 AS_OF = dt.date(2000, 6, 30)
 HISTORY = "dim_shipper_history"
+HISTORY_SCHEMA_TAGGED = T.StructType(
+    HISTORY_SCHEMA.fields + [T.StructField("__tag", T.StringType(), False)]
+)
 
 
 def publish(
@@ -93,6 +97,12 @@ def apply_by_batches(
     snapshot records how many batches it includes and the last ``changes_id``;
     a rerun resumes after them, never applying a batch twice.  ``max_batches``
     stops early (as a crash would) after that many batches.
+
+    All pending batches are computed in one pass: every version learns the
+    batch that creates it and the batch whose update closes it, which fixes
+    its state in every later snapshot.  One write then stores each batch's
+    newly closed versions and each snapshot's current versions, and the
+    snapshots are committed one after another, in batch order.
     """
     if wh.snapshot(HISTORY) is None:
         seed_history(src, wh)
@@ -107,25 +117,69 @@ def apply_by_batches(
         .orderBy(F.col("changes_id").asc_nulls_first())
         .collect()
     )
-    batch_ids = [b["changes_id"] for b in batches]
     snap = wh.snapshot(HISTORY)
     done = snap.meta["batches_applied"]
-    if done and batch_ids[done - 1] != snap.meta.get("last_changes_id"):
+    if done and batches[done - 1]["changes_id"] != snap.meta.get("last_changes_id"):
         raise RuntimeError("the stored history does not match the staged log's batches")
-    for i, b in enumerate(batches[done:]):
-        if max_batches is not None and i >= max_batches:
-            break
-        batch = b["changes_id"]
-        part = log.where(
-            F.col("changes_id").isNull() if batch is None else F.col("changes_id") == F.lit(batch)
-        )
-        snap = apply_changes(
-            wh, snap, part, {"last_changes_id": batch, "batches_applied": done + i + 1},
-            positions=(b["lo"], b["hi"]),
-        )
+    pending = batches[done:] if max_batches is None else batches[done : done + max_batches]
+    if not pending:
+        return wh.read_snapshot(snap)
+    for snap in apply_pending_batches(wh, snap, log, pending, done):
+        pass
     return wh.read_snapshot(snap)
 
 
+def apply_pending_batches(wh: Warehouse, snap: Snapshot, log: DataFrame, pending, done: int):
+    """Apply ``pending`` batches in one pass; yield each committed snapshot in order."""
+    spark = wh.spark
+    count = len(pending)
+    numbering = spark.createDataFrame(
+        [(b["changes_id"], i + 1) for i, b in enumerate(pending)], "changes_id bigint, __batch int"
+    )
+    lo, hi = pending[0]["lo"], pending[-1]["hi"]
+    part = log.where(F.col("changes_key").between(lo, hi))
+    part = part.join(numbering, part["changes_id"].eqNullSafe(numbering["changes_id"])).drop(
+        numbering["changes_id"]
+    )
+    versions = scd.versions_with_closer(
+        current_rows(wh, snap), part, SHIPPER_HISTORY,
+        offset=snap.meta["seeded"], positions=(lo, hi), carry="__batch",
+    )
+    created = F.coalesce(F.col("__batch"), F.lit(0))
+    closed_in = F.col(scd.CLOSER).getField("__batch")
+    closed = scd.close_versions(versions).where(closed_in.isNotNull()).select(
+        *HISTORY_SCHEMA.fieldNames(), F.concat(F.lit("closed-"), closed_in.cast("string")).alias("__tag")
+    )
+    # A version is current in snapshots from its creating batch (or the first)
+    # up to the one before its closing batch (or the last).
+    first = F.greatest(created, F.lit(1))
+    last = F.coalesce(closed_in - 1, F.lit(count))
+    current = versions.where(first <= last).select(
+        *HISTORY_SCHEMA.fieldNames(),
+        F.explode(F.sequence(first, last)).alias("__snapshot"),
+    ).select(
+        *HISTORY_SCHEMA.fieldNames(),
+        F.concat(F.lit("current-"), F.col("__snapshot").cast("string")).alias("__tag"),
+    )
+    written = wh.write_split(
+        HISTORY, conform(closed.unionByName(current), HISTORY_SCHEMA_TAGGED).repartition("__tag"), "__tag"
+    )
+    closed_parts = list(snap.meta["closed_parts"])
+    for i, b in enumerate(pending, start=1):
+        if f"closed-{i}" in written:
+            closed_parts.append(written[f"closed-{i}"])
+        current_part = written.get(f"current-{i}")
+        meta = dict(
+            snap.meta,
+            last_changes_id=b["changes_id"],
+            batches_applied=done + i,
+            closed_parts=list(closed_parts),
+            current_part=current_part,
+        )
+        listed = [*closed_parts, *([current_part] if current_part else [])]
+        yield wh.commit(HISTORY, listed, HISTORY_SCHEMA, meta)
+
+
 # --------------------------------------------------------------------- jobs
 
 

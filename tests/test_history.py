@@ -122,3 +122,26 @@ def test_rejected_change_types(spark):
     assert sorted(r.change_seq for r in scd.rejected_changes(changes).collect()) == [2, 3]
     staged = scd.stage_changes(changes).orderBy("changes_key").collect()
     assert [(r.changes_key, r.change_seq) for r in staged] == [(1, 1), (2, 4)]
+
+
+def test_every_batch_snapshot_equals_applying_its_prefix(spark, odd_dir):
+    """The one-pass batch job commits, per batch, what applying the log up to it gives."""
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from starwright.plans import shipper_history as h
+    from starwright.sources.operational import SourceTables
+    from starwright.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    h.apply_by_batches(SourceTables(spark, odd_dir), wh)
+    log = wh.read("shipper_changes_batched")
+    seed_version = 1
+    seeded = wh.read(h.HISTORY, version=seed_version)
+    ids = sorted(r[0] for r in log.select("changes_id").distinct().collect())
+    for i, batch in enumerate(ids, start=1):
+        prefix = log.where(F.col("changes_id") <= batch)
+        want = scd.scd2_apply(seeded, prefix, SHIPPER_HISTORY, offset=seeded.count())
+        got = wh.read(h.HISTORY, version=seed_version + i)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())), batch
