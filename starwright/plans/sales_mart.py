@@ -226,15 +226,28 @@ def sales_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_star_load(spark, source_dir)
 
 
+def classified_lines(src: SourceTables) -> DataFrame:
+    """Every order line with the first sales-fact lookup it fails (or NULL)."""
+    return facts.classify_sales_lines(*[src[n] for n in SALES_SOURCES])
+
+
 def unmatched_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the star and quarantine the lines its fact drops, stored next to it."""
+    """Load the star and quarantine the lines its fact drops, stored next to it.
+
+    Once the dimensions are stored, the fact and the quarantine are written
+    side by side.
+    """
     src = _sources(spark, source_dir)
     wh = run_warehouse(spark, "sales")
-    load_sales_star(src, wh)
-    classified = facts.classify_sales_lines(
-        *[src[n] for n in ("order_headers", "order_details", "products", "categories", "employees", "customers")]
+    dims = build_sales_dimensions(src, wh)
+    run_together(
+        {
+            "fact": lambda: store_sales_fact(wh, sales_fact(src, dims)),
+            "quarantine": lambda: wh.replace(
+                "fact_sales_unmatched", facts.unmatched_lines(classified_lines(src))
+            ),
+        }
     )
-    wh.replace("fact_sales_unmatched", facts.unmatched_lines(classified))
     return wh.read("fact_sales_unmatched")
 
 
@@ -243,9 +256,7 @@ def fact_source_totals_check(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _sources(spark, source_dir)
     mart = load_sales_star(src, run_warehouse(spark, "sales"))
     lines = facts.sales_lines(src["order_headers"], src["order_details"])
-    classified = facts.classify_sales_lines(
-        *[src[n] for n in ("order_headers", "order_details", "products", "categories", "employees", "customers")]
-    )
+    classified = classified_lines(src)
     return facts.totals_by_month(
         lines, classified, mart.table("fact_sales"), mart.table("dim_day")
     ).orderBy("year", "month")
