@@ -66,6 +66,7 @@ JOBS: dict[str, Job] = {
         "drill_across_fanout": shipment_mart.drill_across_fanout,
         "drill_across_by_customer": shipment_mart.drill_across_by_customer,
         "drill_across_by_month": shipment_mart.drill_across_by_month,
+        "drill_across_by_category_month": shipment_mart.drill_across_by_category_month,
         "drill_across_inflation": shipment_mart.drill_across_inflation,
         "orders_shipments_drill_across": shipment_mart.orders_shipments_drill_across,
         "scd2_init": shipper_history.scd2_init_job,

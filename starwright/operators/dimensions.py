@@ -9,7 +9,6 @@ repeated natural key yields several dimension rows; the constraint checks in
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -143,11 +142,3 @@ def dim_day_between(spark, start: dt.date | str, end: dt.date | str) -> DataFram
     """Day dimension over a fixed calendar, ``day_key`` 1 on ``start``."""
     lo = dt.date.fromisoformat(start) if isinstance(start, str) else start
     return calendar.day_attributes(calendar.spine_between(spark, lo, end), lo)
-
-
-def dimension_lookup(
-    dim: DataFrame, key: str, natural: Sequence[str], carry: Sequence[str] = ()
-) -> DataFrame:
-    """The narrow projection of a dimension that a fact load joins with."""
-    cols = list(dict.fromkeys([key, *natural, *carry]))
-    return dim.select(*cols)

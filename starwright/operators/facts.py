@@ -231,11 +231,6 @@ def fact_shipments(
 # --------------------------------------------------------------------------
 # Lines a sales fact load drops, and the month-by-month totals check.
 
-UNMATCHED_REASONS = (
-    "no_order", "no_product", "no_category", "no_employee", "no_customer", "no_day",
-)
-
-
 def _flag(keys: DataFrame, cols: Sequence[str], flag: str) -> DataFrame:
     """Distinct non-NULL key values with a marker column, for existence checks."""
     present = F.col(cols[0]).isNotNull()

@@ -210,3 +210,26 @@ def orders_shipments_drill_across(spark: SparkSession, source_dir: str) -> DataF
     result = _with_product_id(out, mart).select("pkey", "product_id", "ordered", "shipped")
     mart.warehouse.replace("drill_across_products", result)
     return mart.table("drill_across_products").orderBy(F.col("pkey").asc_nulls_last())
+
+
+def drill_across_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ordered and shipped quantity per product category and month of 1997.
+
+    Both facts are rolled up over the conformed product and day dimensions
+    (category name, month of the order date), each summed separately, then
+    full-outer-joined; a side with no rows stays NULL.
+    """
+    mart = _mart(spark, source_dir)
+    products = mart.table("dim_product").select("product_key", "category_name")
+    days = mart.table("dim_day").select("day_key", F.month("full_date").alias("month"))
+
+    def rolled_up(side: drill.FactMeasure) -> drill.FactMeasure:
+        fact = side.fact.join(products, "product_key").join(days, "day_key")
+        return drill.FactMeasure(fact, side.measure, side.name)
+
+    out = drill.drill_across(
+        rolled_up(mart.orders()), rolled_up(mart.shipments()), ["category_name", "month"]
+    )
+    return out.select("category_name", "month", "ordered", "shipped").orderBy(
+        F.col("category_name").asc_nulls_last(), F.col("month").asc_nulls_last()
+    )

@@ -21,7 +21,6 @@ from starwright.sources.schemas import ORDER_DETAILS, SALES_FACT
 from starwright.sources.warehouse import Warehouse, run_warehouse
 
 UNMATCHED = "fact_sales_unmatched"
-UNMATCHED_COLUMNS = ["order_id", "product_id", "unit_price", "quantity", "reason"]
 
 
 def read_line_stream(spark: SparkSession, source_dir: str, table: str = "order_details") -> DataFrame:

@@ -111,3 +111,26 @@ def _part_files(path):
     import glob
 
     return sorted(glob.glob(f"{path}/part-*.csv"))
+
+
+def test_inline_values_are_typed(spark):
+    from starwright.sources.operational import inline_values
+
+    df = inline_values(spark, [(1, "a"), (2, None)], "id bigint, name string")
+    assert df.schema.simpleString() == "struct<id:bigint,name:string>"
+    assert [tuple(r) for r in df.orderBy("id").collect()] == [(1, "a"), (2, None)]
+
+
+def test_fixed_calendar_and_reversed_bounds(spark):
+    import datetime as dt
+
+    from starwright.functions.calendar import spine_between
+    from starwright.operators.dimensions import dim_day_between
+
+    days = dim_day_between(spark, "1997-01-01", "1997-12-31").orderBy("day_key").collect()
+    assert len(days) == 365 and days[0].day_key == 1 and str(days[-1].full_date) == "1997-12-31"
+    assert (days[0].month_name, days[0].month_abbr, days[0].quarter, days[0].fiscal_period) == (
+        "January", "Jan", 1, "FY1997",
+    )
+    with pytest.raises(ValueError):
+        spine_between(spark, dt.date(1997, 2, 1), dt.date(1997, 1, 1))
