@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwright.operators import facts
 from starwright.plans.sales_increments import merge_into_fact
-from starwright.plans.sales_mart import FACT, build_sales_dimensions, store_sales_fact
+from starwright.plans.sales_mart import FACT, build_sales_dimensions
 from starwright.sources.operational import SourceTables, table_path, verify_schema
 from starwright.sources.schemas import ORDER_DETAILS, SALES_FACT
-from starwright.sources.warehouse import Warehouse, run_warehouse
+from starwright.sources.warehouse import PARTITIONS, Warehouse, run_warehouse
 
 UNMATCHED = "fact_sales_unmatched"
 
@@ -45,7 +45,7 @@ class FactMerger:
         self.wh = wh
         self.dims = build_sales_dimensions(src, wh)
         if not wh.exists(FACT):
-            store_sales_fact(wh, src.spark.createDataFrame([], SALES_FACT), meta={"batch_id": -1})
+            wh.commit(FACT, [], SALES_FACT, {"batch_id": -1, PARTITIONS: {}})
         if not wh.exists(UNMATCHED):
             wh.replace(
                 UNMATCHED,
