@@ -38,13 +38,19 @@ def _summed(side: FactMeasure, on: Sequence[str], rows: str | None = None) -> Da
     return side.fact.groupBy(*on).agg(*aggs)
 
 
-def drill_across(left: FactMeasure, right: FactMeasure, on: Sequence[str]) -> DataFrame:
+def drill_across(*sides: FactMeasure, on: Sequence[str]) -> DataFrame:
     """Sum each fact per ``on`` first, then full-outer-join the sums.
 
+    Any number of facts can take part; each contributes one summed column.
     A NULL key matches nothing, as in an SQL join: each side's NULL-key sum
-    comes out as its own row with the other side NULL.
+    comes out as its own row with the other sides NULL.
     """
-    return _summed(left, on).join(_summed(right, on), list(on), "full")
+    if not sides:
+        raise ValueError("drill_across needs at least one fact")
+    out = _summed(sides[0], on)
+    for side in sides[1:]:
+        out = out.join(_summed(side, on), list(on), "full")
+    return out
 
 
 def drill_across_counted(left: FactMeasure, right: FactMeasure, on: Sequence[str]) -> DataFrame:

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.functions.calendar import spine_from_data
+from starwright.functions.ordering import linguistic_order
 from starwright.functions.slices import SALES_SLICE, Slice
 from starwright.operators import checks, dimensions, facts, star
 from starwright.operators.keys import assign_surrogate_keys
@@ -200,8 +202,7 @@ def day_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_date_spine(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.functions.calendar import spine_from_data
-
+    """Every day from the first to the last order date."""
     return spine_from_data(_sources(spark, source_dir)["order_headers"], "order_date")
 
 
@@ -379,6 +380,4 @@ def star_source_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
         "reconcile_summary",
         spark.createDataFrame([("product_report", not_matching)], "check string, not_matching bigint"),
     )
-    from starwright.functions.ordering import linguistic_order
-
     return report.orderBy(*linguistic_order("category_name", "product_name"))

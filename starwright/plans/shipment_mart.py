@@ -138,7 +138,7 @@ def _with_product_id(df: DataFrame, mart: ShipmentMart) -> DataFrame:
 def drill_across_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ordered and shipped quantity per product: each fact summed first."""
     mart = _mart(spark, source_dir)
-    out = drill.drill_across(mart.orders(), mart.shipments(), ["product_key"])
+    out = drill.drill_across(mart.orders(), mart.shipments(), on=["product_key"])
     return (
         _with_product_id(out, mart)
         .select("pkey", "product_id", "ordered", "shipped")
@@ -176,7 +176,7 @@ def drill_across_inflation(spark: SparkSession, source_dir: str) -> DataFrame:
 def drill_across_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ordered and shipped quantity per customer row of the conformed dimension."""
     mart = _mart(spark, source_dir)
-    out = drill.drill_across(mart.orders(), mart.shipments(), ["customer_key"])
+    out = drill.drill_across(mart.orders(), mart.shipments(), on=["customer_key"])
     dim = mart.table("dim_customer").select("customer_key", "customer_id", "country")
     return (
         out.join(dim, "customer_key", "left")
@@ -197,7 +197,9 @@ def drill_across_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
         fact = side.fact.join(days, "day_key")
         return drill.FactMeasure(fact, side.measure, side.name)
 
-    out = drill.drill_across(monthly(mart.orders()), monthly(mart.shipments()), ["month", "month_name"])
+    out = drill.drill_across(
+        monthly(mart.orders()), monthly(mart.shipments()), on=["month", "month_name"]
+    )
     return out.select("month", "month_name", "ordered", "shipped").orderBy(
         F.col("month").asc_nulls_last()
     )
@@ -206,7 +208,7 @@ def drill_across_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def orders_shipments_drill_across(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product, 1997 ordered against shipped, written as a table and returned."""
     mart = _mart(spark, source_dir)
-    out = drill.drill_across(mart.orders(), mart.shipments(), ["product_key"])
+    out = drill.drill_across(mart.orders(), mart.shipments(), on=["product_key"])
     result = _with_product_id(out, mart).select("pkey", "product_id", "ordered", "shipped")
     mart.warehouse.replace("drill_across_products", result)
     return mart.table("drill_across_products").orderBy(F.col("pkey").asc_nulls_last())
@@ -228,7 +230,7 @@ def drill_across_by_category_month(spark: SparkSession, source_dir: str) -> Data
         return drill.FactMeasure(fact, side.measure, side.name)
 
     out = drill.drill_across(
-        rolled_up(mart.orders()), rolled_up(mart.shipments()), ["category_name", "month"]
+        rolled_up(mart.orders()), rolled_up(mart.shipments()), on=["category_name", "month"]
     )
     return out.select("category_name", "month", "ordered", "shipped").orderBy(
         F.col("category_name").asc_nulls_last(), F.col("month").asc_nulls_last()

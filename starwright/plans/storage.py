@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwright.functions.ordering import linguistic_order
+from starwright.functions.slices import SALES_SLICE
 from starwright.operators import dimensions, star
 from starwright.operators.keys import append_with_keys
-from starwright.functions.slices import SALES_SLICE
 from starwright.plans import sales_mart
 from starwright.sources import csvfiles
 from starwright.sources.operational import SourceTables, source_scan
@@ -44,12 +45,24 @@ def rebuild_shipper_dimension(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def insert_select(
-    wh: Warehouse, table: str, df: DataFrame, key: str, order_by: list[str] | None = None
+    wh: Warehouse,
+    table: str,
+    df: DataFrame,
+    key: str,
+    columns: list[str] | None = None,
+    order_by: list[str] | None = None,
 ) -> DataFrame:
-    """Append ``df`` by column list: cast to the table's types, omitted columns NULL.
+    """Append ``df`` to ``table``: cast to the table's types, omitted columns NULL.
 
-    The key continues from ``max(key) + 1``; stored rows are not rewritten.
+    ``df``'s columns fill the target ``columns`` by position when given (an
+    ``INSERT INTO t (c1, c2) SELECT ...``), else the target columns of the
+    same names.  The key continues from ``max(key) + 1``; stored rows are not
+    rewritten.
     """
+    if columns is not None:
+        if len(columns) != len(df.columns):
+            raise ValueError(f"{len(df.columns)} values for {len(columns)} target columns")
+        df = df.toDF(*columns)
     existing = wh.read(table)
     schema = wh.snapshot(table).schema
     keyed = append_with_keys(existing, df, key, order_by or df.columns)
@@ -62,7 +75,9 @@ def append_shippers_to_history(spark: SparkSession, source_dir: str) -> DataFram
     wh = run_warehouse(spark, "insert")
     wh.create_empty("dim_shipper_history", SHIPPER_HISTORY)
     rows = src["shippers"].select("shipper_id", "company_name", "phone")
-    return insert_select(wh, "dim_shipper_history", rows, "shipper_key")
+    return insert_select(
+        wh, "dim_shipper_history", rows, "shipper_key", columns=["shipper_id", "company_name", "phone"]
+    )
 
 
 def export_product_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,6 +101,4 @@ def sales_star_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     csvfiles.csv_export(stored, f"{wh.root}/exports/product_report")
     csvfiles.csv_export(star.slice_detail(st, SALES_SLICE), f"{wh.root}/exports/slice_detail")
     csvfiles.csv_export(star.slice_total(st, SALES_SLICE), f"{wh.root}/exports/slice_total")
-    from starwright.functions.ordering import linguistic_order
-
     return stored.orderBy(*linguistic_order("category_name", "product_name"))

@@ -23,7 +23,7 @@ def test_worked_example(spark):
         [(123, 777, 111, 100), (123, 777, 222, 200), (123, 777, 333, 50)],
         [(456, 777, 111, 100), (456, 777, 222, 75), (789, 777, 222, 125)],
     )
-    assert as_dict(drill.drill_across(o, s, ["product_key"])) == {
+    assert as_dict(drill.drill_across(o, s, on=["product_key"])) == {
         111: (100, 100), 222: (200, 200), 333: (50, None),
     }
     assert as_dict(drill.drill_across_fanout(o, s, ["product_key"])) == {
@@ -62,7 +62,7 @@ def test_inflation_lists_only_inflated_products(spark):
 
 def test_empty_fact_leaves_the_other_side(spark):
     o, s = facts(spark, [(1, 1, 1, 5)], [])
-    assert as_dict(drill.drill_across(o, s, ["product_key"])) == {1: (5, None)}
+    assert as_dict(drill.drill_across(o, s, on=["product_key"])) == {1: (5, None)}
     assert as_dict(drill.drill_across_fanout(o, s, ["product_key"])) == {1: (5, None)}
 
 
@@ -70,6 +70,6 @@ def test_totals_are_preserved(spark):
     orders = [(d, 1, d % 5, d) for d in range(1, 40)]
     shipments = [(d, 1, d % 7, 2 * d) for d in range(1, 30)]
     o, s = facts(spark, orders, shipments)
-    res = drill.drill_across(o, s, ["product_key"]).collect()
+    res = drill.drill_across(o, s, on=["product_key"]).collect()
     assert sum(r.ordered or 0 for r in res) == sum(r[3] for r in orders)
     assert sum(r.shipped or 0 for r in res) == sum(r[3] for r in shipments)

@@ -134,3 +134,32 @@ def test_fixed_calendar_and_reversed_bounds(spark):
     )
     with pytest.raises(ValueError):
         spine_between(spark, dt.date(1997, 2, 1), dt.date(1997, 1, 1))
+
+
+def test_insert_select_by_position_and_repeated_append(spark):
+    from starwright.plans.storage import insert_select
+    from starwright.sources.schemas import SHIPPER_HISTORY
+
+    wh = Warehouse(spark, fresh_dir())
+    wh.create_empty("h", SHIPPER_HISTORY)
+    # Made-up shippers; the source names its columns differently.
+    rows = spark.createDataFrame([(5, "Ship A", "1"), (6, "Ship B", None)], "id int, name string, tel string")
+    insert_select(wh, "h", rows, "shipper_key", columns=["shipper_id", "company_name", "phone"])
+    out = insert_select(wh, "h", rows, "shipper_key", columns=["shipper_id", "company_name", "phone"])
+    got = sorted(tuple(r) for r in out.collect())
+    assert [r[0] for r in got] == [1, 2, 3, 4]
+    assert {r[1:4] for r in got} == {(5, "Ship A", "1"), (6, "Ship B", None)}
+    assert all(r[4:] == (None, None, None) for r in got)
+    with pytest.raises(ValueError):
+        insert_select(wh, "h", rows, "shipper_key", columns=["shipper_id"])
+
+
+def test_drill_across_three_facts(spark):
+    from starwright.operators import drill
+
+    fact = "k bigint, q bigint"
+    a = drill.FactMeasure(spark.createDataFrame([(1, 2), (1, 3), (2, 1)], fact), "q", "a")
+    b = drill.FactMeasure(spark.createDataFrame([(2, 5)], fact), "q", "b")
+    c = drill.FactMeasure(spark.createDataFrame([(3, 7)], fact), "q", "c")
+    rows = {r.k: (r.a, r.b, r.c) for r in drill.drill_across(a, b, c, on=["k"]).collect()}
+    assert rows == {1: (5, None, None), 2: (1, 5, None), 3: (None, None, 7)}

@@ -27,7 +27,7 @@ fact_rows = st.lists(
 def test_drill_across_keeps_each_fact_total(spark, orders, shipments):
     o = drill.FactMeasure(spark.createDataFrame(orders, FACT), "quantity", "ordered")
     s = drill.FactMeasure(spark.createDataFrame(shipments, FACT), "quantity", "shipped")
-    rows = drill.drill_across(o, s, ["product_key"]).collect()
+    rows = drill.drill_across(o, s, on=["product_key"]).collect()
     assert sum(r.ordered or 0 for r in rows) == sum(q or 0 for *_, q in orders)
     assert sum(r.shipped or 0 for r in rows) == sum(q or 0 for *_, q in shipments)
     assert len(rows) == len({r[2] for r in orders} | {r[2] for r in shipments})
@@ -36,7 +36,7 @@ def test_drill_across_keeps_each_fact_total(spark, orders, shipments):
         spark.createDataFrame([(d, c, p, None) for d, c, p, _ in orders] + orders, FACT),
         "quantity", "ordered",
     )
-    again = {r.product_key: (r.ordered, r.shipped) for r in drill.drill_across(doubled, s, ["product_key"]).collect()}
+    again = {r.product_key: (r.ordered, r.shipped) for r in drill.drill_across(doubled, s, on=["product_key"]).collect()}
     assert again == {r.product_key: (r.ordered, r.shipped) for r in rows}
 
 
