@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators import checks
 from starwright.operators.scd import ALLOWED_CHANGE_TYPES
+from starwright.plans.sales_mart import SalesStar, load_sales_star
 from starwright.sources.operational import SourceTables
 from starwright.sources.warehouse import Warehouse, run_warehouse
 
@@ -128,5 +129,15 @@ def gate_load(report: DataFrame) -> None:
     checks.require_clean(report, "source quality audit")
 
 
+def audited_sales_star_load(src: SourceTables, wh: Warehouse) -> SalesStar:
+    """Write the audit report, then load the sales star only if it is empty.
+
+    Raises :class:`~starwright.operators.checks.ConstraintViolation` (after
+    the report is stored) when any source row breaks a declared constraint.
+    """
+    gate_load(write_audit(src, wh))
+    return load_sales_star(src, wh)
+
+
 def source_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_audit(SourceTables(spark, source_dir), run_warehouse(spark, "audit"))

@@ -95,3 +95,18 @@ def test_history_of_the_two_change_log(spark, source):
     rows = sorted(tuple(r) for r in shipper_history.shipper_history_load(spark, source).collect())
     assert [(r[0], r[1], r[6]) for r in rows] == [(1, 1, False), (2, 2, True), (3, 1, True), (4, 7, True)]
     assert str(rows[0][5]) == "2000-01-01"
+
+
+def test_audit_gates_the_load(spark, source, odd_dir):
+    from starwright.operators.checks import ConstraintViolation
+    from starwright.plans import quality
+
+    clean = run_warehouse(spark, "test")
+    mart = quality.audited_sales_star_load(SourceTables(spark, source), clean)
+    assert clean.read("source_quality_audit").count() == 0
+    assert mart.table("fact_sales").count() == 4
+    dirty = run_warehouse(spark, "test")
+    with pytest.raises(ConstraintViolation):
+        quality.audited_sales_star_load(SourceTables(spark, odd_dir), dirty)
+    assert dirty.read("source_quality_audit").count() > 0
+    assert not dirty.exists("fact_sales")
