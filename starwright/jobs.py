@@ -69,6 +69,7 @@ JOBS: dict[str, Job] = {
         "drill_across_by_category_month": shipment_mart.drill_across_by_category_month,
         "drill_across_inflation": shipment_mart.drill_across_inflation,
         "orders_shipments_drill_across": shipment_mart.orders_shipments_drill_across,
+        "shipments_with_shipper_version": shipment_mart.shipments_with_shipper_version,
         "scd2_init": shipper_history.scd2_init_job,
         "change_log_stage": shipper_history.change_log_stage,
         "scd2_expire": shipper_history.scd2_expire_job,

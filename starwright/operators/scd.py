@@ -300,3 +300,77 @@ def multiple_current(history: DataFrame, natural_key: str) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("bigint").alias("current_versions"))
         .where(F.col("current_versions") > 1)
     )
+
+
+def version_in_force(
+    facts: DataFrame,
+    date_col: str,
+    history: DataFrame,
+    spec: HistorySpec,
+    grain: Sequence[str],
+    show: Sequence[str] = (),
+) -> DataFrame:
+    """Each fact row with the version of its natural key in force on its date.
+
+    A version is in force on ``d`` when ``effective_date <= d < expiry_date``.
+    When several are (an insert on a live key leaves two current rows), the
+    latest ``effective_date`` wins, then the highest key; with none, the
+    version columns are NULL.  ``grain`` must identify a fact row.
+
+    Versions are matched month by month: each version is listed once per
+    month of the facts' date range it covers, and facts join on (natural key,
+    month) before the exact date test.  A key's many versions never meet all
+    of its facts, only those of the months they cover.
+    """
+    nk = spec.natural_key
+    lo, hi = facts.agg(F.min(date_col), F.max(date_col)).first()
+    month = F.trunc(F.col(date_col), "month")
+    if lo is None:
+        return facts.select(
+            *facts.columns,
+            F.lit(None).cast("bigint").alias(f"version_{spec.key}"),
+            *[F.lit(None).cast(history.schema[c].dataType).alias(f"version_{c}") for c in show],
+        )
+    first = F.greatest(F.trunc(F.col("effective_date"), "month"), F.trunc(F.lit(lo), "month"))
+    last = F.least(
+        F.trunc(F.date_sub(F.col("expiry_date"), 1), "month"), F.trunc(F.lit(hi), "month")
+    )
+    covering = history.where(
+        F.col(nk).isNotNull() & F.col("effective_date").isNotNull() & F.col("expiry_date").isNotNull()
+    ).select(
+        F.col(nk).alias("__nk"),
+        F.col("effective_date").alias("__eff"),
+        F.col("expiry_date").alias("__exp"),
+        F.col(spec.key).alias("__key"),
+        *[F.col(c).alias(f"__v_{c}") for c in show],
+        F.explode(
+            F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+            .otherwise(F.array().cast("array<date>"))
+        ).alias("__month"),
+    )
+    keyed = facts.withColumn("__month", month)
+    joined = keyed.join(
+        covering,
+        (keyed[nk] == covering["__nk"])
+        & (keyed["__month"] == covering["__month"])
+        & (covering["__eff"] <= keyed[date_col])
+        & (keyed[date_col] < covering["__exp"]),
+        "left",
+    )
+    best = F.max(
+        F.when(
+            F.col("__key").isNotNull(),
+            F.struct(
+                F.col("__eff"), F.col("__key"), *[F.col(f"__v_{c}").alias(c) for c in show]
+            ),
+        )
+    ).alias("__best")
+    others = [c for c in facts.columns if c not in grain]
+    picked = joined.groupBy(*[keyed[c] for c in grain]).agg(
+        *[F.first(keyed[c]).alias(c) for c in others], best
+    )
+    return picked.select(
+        *facts.columns,
+        F.col("__best.__key").alias(f"version_{spec.key}"),
+        *[F.col(f"__best.{c}").alias(f"version_{c}") for c in show],
+    )

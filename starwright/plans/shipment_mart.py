@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.operators import dimensions, drill, facts
+from starwright.operators import dimensions, drill, facts, scd
 from starwright.plans.parallel import run_together
 from starwright.plans.sales_mart import store_dimension
+from starwright.plans.shipper_history import load_history
 from starwright.sources.operational import SourceTables
 from starwright.sources.warehouse import Warehouse, run_warehouse
 
@@ -235,3 +236,25 @@ def drill_across_by_category_month(spark: SparkSession, source_dir: str) -> Data
     return out.select("category_name", "month", "ordered", "shipped").orderBy(
         F.col("category_name").asc_nulls_last(), F.col("month").asc_nulls_last()
     )
+
+
+def shipments_with_shipper_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each 1997 shipment fact row with the shipper version in force on its day.
+
+    The shipper history is seeded from the calendar's first day and the whole
+    change log applied to it, so every known shipper has a version for every
+    shipment day unless a change closed it; the lookup is a point-in-time
+    join of the fact to the type 2 dimension.
+    """
+    src = SourceTables(spark, source_dir)
+    wh = run_warehouse(spark, "shipments")
+    mart = load_shipment_mart(src, wh)
+    history = load_history(src, wh, effective_date=CALENDAR_START)
+    return scd.version_in_force(
+        mart.table("fact_shipments"),
+        "full_date",
+        history,
+        scd.SHIPPER_HISTORY,
+        grain=["product_key", "customer_key", "day_key", "shipper_key"],
+        show=["company_name"],
+    )

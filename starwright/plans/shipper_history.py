@@ -79,9 +79,9 @@ def stage_log(src: SourceTables, wh: Warehouse, order_by=("change_seq",)) -> Dat
     return wh.read("shipper_changes_staged")
 
 
-def load_history(src: SourceTables, wh: Warehouse) -> DataFrame:
+def load_history(src: SourceTables, wh: Warehouse, effective_date: dt.date = SEED_DATE) -> DataFrame:
     """Seed, stage, apply the whole log in arrival order, store the full history."""
-    seed_history(src, wh)
+    seed_history(src, wh, effective_date)
     log = stage_log(src, wh)
     snap = apply_changes(wh, wh.snapshot(HISTORY), log, {})
     return wh.read_snapshot(snap)

@@ -23,7 +23,8 @@ PLANNED = [
     "scd2_expire", "shipper_version_as_of", "unmatched_order_lines",
     "fact_source_totals_check", "source_quality_audit", "check_type_bounds",
     "slice_total_reconcile", "star_source_reconciliation", "date_spine_from_data",
-    "scd2_apply", "shipper_history_by_batches", "dim_day",
+    "scd2_apply", "shipper_history_by_batches", "dim_day", "shipments_with_shipper_version",
+    "drill_across_by_category_month",
 ]
 
 
