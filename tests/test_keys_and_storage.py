@@ -163,3 +163,18 @@ def test_drill_across_three_facts(spark):
     c = drill.FactMeasure(spark.createDataFrame([(3, 7)], fact), "q", "c")
     rows = {r.k: (r.a, r.b, r.c) for r in drill.drill_across(a, b, c, on=["k"]).collect()}
     assert rows == {1: (5, None, None), 2: (1, 5, None), 3: (None, None, 7)}
+
+
+@pytest.mark.parametrize("chunk_rows", [1, 3, 1 << 20])
+def test_a_row_with_many_copies_is_keyed_in_chunks(spark, chunk_rows):
+    from starwright.operators.keys import assign_surrogate_keys
+
+    rows = [("hot", 1)] * 40 + [("a", 2), (None, None), ("z", 3), ("z", 3)]
+    df = spark.createDataFrame(rows, "s string, n int").repartition(3)
+    keyed = assign_surrogate_keys(df, "k", chunk_rows=chunk_rows).collect()
+    assert sorted(r.k for r in keyed) == list(range(1, 45))
+    by_key = {r.k: (r.s, r.n) for r in keyed}
+    # NULLs first, then 'a', then the hot row's 40 copies, then the two 'z'.
+    assert by_key[1] == (None, None) and by_key[2] == ("a", 2)
+    assert {by_key[k] for k in range(3, 43)} == {("hot", 1)}
+    assert by_key[43] == by_key[44] == ("z", 3)
