@@ -254,9 +254,22 @@ def classify_sales_lines(
     source table never multiplies a line here.  Carries ``order_date`` for
     per-month accounting.
     """
-    orders = distinct_orders(
-        order_headers, ["customer_id", "employee_id", "order_date"]
-    ).withColumn("__has_order", F.lit(True))
+    orders = distinct_orders(order_headers, ["customer_id", "employee_id", "order_date"])
+    return classify_lines(order_details, orders, products, categories, employees, customers)
+
+
+def classify_lines(
+    order_details: DataFrame,
+    orders: DataFrame,
+    products: DataFrame,
+    categories: DataFrame,
+    employees: DataFrame,
+    customers: DataFrame,
+) -> DataFrame:
+    """:func:`classify_sales_lines` with the distinct orders already prepared."""
+    orders = orders.select("order_id", "customer_id", "employee_id", "order_date").withColumn(
+        "__has_order", F.lit(True)
+    )
     lines = order_details.select("order_id", "product_id", "unit_price", "quantity")
     prods = products.select("product_id", F.col("category_id").alias("__cat")).withColumn(
         "__has_product", F.lit(True)

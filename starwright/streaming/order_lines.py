@@ -1,7 +1,8 @@
 """The sales fact kept current as order lines arrive on a stream.
 
-Dimensions are built once from the batch tables.  Each micro-batch of lines
-is joined with its distinct order and the stored dimensions, summed to the
+Dimensions, and a lookup of distinct orders sorted by order id, are built
+once from the batch tables.  Each micro-batch of lines is joined with its
+orders (reading only the order-id range it holds) and the stored dimensions, summed to the
 fact's grain and merged into the newest fact snapshot (an upsert at the grain,
 never a second row).  Lines that miss a lookup are appended to a side table
 with their reason.  Every snapshot records the micro-batch id it includes, so
@@ -12,6 +13,7 @@ lost or counted twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starwright.operators import facts
 from starwright.plans.sales_increments import merge_into_fact
@@ -21,6 +23,7 @@ from starwright.sources.schemas import ORDER_DETAILS, SALES_FACT
 from starwright.sources.warehouse import PARTITIONS, Warehouse, run_warehouse
 
 UNMATCHED = "fact_sales_unmatched"
+ORDER_LOOKUP = "order_lookup"
 
 
 def read_line_stream(spark: SparkSession, source_dir: str, table: str = "order_details") -> DataFrame:
@@ -44,6 +47,13 @@ class FactMerger:
         self.src = src
         self.wh = wh
         self.dims = build_sales_dimensions(src, wh)
+        if not wh.exists(ORDER_LOOKUP):
+            # Distinct orders once, range-partitioned and sorted by order id:
+            # a micro-batch then reads only the row groups of its own ids.
+            orders = facts.distinct_orders(
+                src["order_headers"], ["customer_id", "employee_id", "order_date"]
+            )
+            wh.replace(ORDER_LOOKUP, orders.repartitionByRange("order_id").sortWithinPartitions("order_id"))
         if not wh.exists(FACT):
             wh.commit(FACT, [], SALES_FACT, {"batch_id": -1, PARTITIONS: {}})
         if not wh.exists(UNMATCHED):
@@ -55,23 +65,22 @@ class FactMerger:
                 meta={"batch_id": -1},
             )
 
-    def _sources_with_lines(self, lines: DataFrame) -> list[DataFrame]:
-        s = self.src
-        return [s["order_headers"], lines, s["products"], s["categories"], s["employees"], s["customers"]]
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         fact_snap = self.wh.snapshot(FACT)
         if batch_id <= fact_snap.meta["batch_id"]:
             return  # already merged before a restart
         lines = batch.select("order_id", "product_id", "unit_price", "quantity")
+        lo, hi = lines.agg(F.min("order_id"), F.max("order_id")).first()
+        orders = self.wh.read(ORDER_LOOKUP)
+        if lo is not None:
+            orders = orders.where(F.col("order_id").between(lo, hi))
+        s, d = self.src, self.dims
         side = self.wh.snapshot(UNMATCHED)
         if batch_id > side.meta["batch_id"]:
-            classified = facts.classify_sales_lines(*self._sources_with_lines(lines))
+            classified = facts.classify_lines(
+                lines, orders, s["products"], s["categories"], s["employees"], s["customers"]
+            )
             self.wh.append(UNMATCHED, facts.unmatched_lines(classified), meta={"batch_id": batch_id})
-        orders = facts.distinct_orders(
-            self.src["order_headers"], ["customer_id", "employee_id", "order_date"]
-        )
-        d = self.dims
         delta = facts.fact_sales(
             facts.order_lines(lines, orders),
             d["dim_product"], d["dim_employee"], d["dim_customer"], d["dim_day"],
