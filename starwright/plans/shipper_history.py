@@ -1,9 +1,11 @@
 """Type 2 history of shippers: seed, stage the change log, apply it, store snapshots.
 
 Every applied history is written as a new warehouse version, so readers see
-only complete snapshots.  :func:`apply_by_batches` applies the log one
-``changes_id`` batch at a time and records the last applied batch in each
-snapshot, so a stopped run resumes after the last complete snapshot.
+only complete snapshots.  Closed versions are stored in parts that later
+snapshots list again unchanged; only current versions are rewritten.
+:func:`apply_by_batches` commits one snapshot per ``changes_id`` batch and
+records the last applied batch in each, so a stopped run resumes after the
+last complete snapshot.
 """
 
 from __future__ import annotations
