@@ -256,7 +256,7 @@ def fact_source_totals_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-by-month sales fact dollars against source dollars kept and dropped."""
     src = _sources(spark, source_dir)
     mart = load_sales_star(src, run_warehouse(spark, "sales"))
-    lines = facts.sales_lines(src["order_headers"], src["order_details"])
+    lines = _dated_lines(src)
     classified = classified_lines(src)
     return facts.totals_by_month(
         lines, classified, mart.table("fact_sales"), mart.table("dim_day")
@@ -298,6 +298,12 @@ def star_sales_by_fiscal_period(spark: SparkSession, source_dir: str) -> DataFra
     return star.sales_by_fiscal_period(_star(spark, source_dir))
 
 
+def _dated_lines(src: SourceTables) -> DataFrame:
+    """Order lines with their order's date only: the narrowest scan of the orders."""
+    orders = facts.distinct_orders(src["order_headers"], ["order_date"])
+    return facts.order_lines(src["order_details"], orders)
+
+
 def _source_lines(src: SourceTables) -> DataFrame:
     return facts.sales_lines(src["order_headers"], src["order_details"])
 
@@ -305,7 +311,7 @@ def _source_lines(src: SourceTables) -> DataFrame:
 def source_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _sources(spark, source_dir)
     return star.source_product_report(
-        _source_lines(src), src["products"], src["categories"], REPORT_YEAR, REPORT_MONTH
+        _dated_lines(src), src["products"], src["categories"], REPORT_YEAR, REPORT_MONTH
     )
 
 
@@ -330,7 +336,7 @@ def reconcile_category_months(
     src = _sources(spark, source_dir)
     st = load_sales_star(src, run_warehouse(spark, "sales")).star()
     left = star.sales_by_category_month(st)
-    right = star.source_by_category_month(_source_lines(src), src["products"], src["categories"])
+    right = star.source_by_category_month(_dated_lines(src), src["products"], src["categories"])
     return checks.reconcile(
         checks.Side(left, "order_dollars"),
         checks.Side(right, "order_dollars"),
@@ -363,7 +369,7 @@ def star_source_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
         checks.Side(star.product_report(st, REPORT_YEAR, REPORT_MONTH), "order_dollars"),
         checks.Side(
             star.source_product_report(
-                _source_lines(src), src["products"], src["categories"], REPORT_YEAR, REPORT_MONTH
+                _dated_lines(src), src["products"], src["categories"], REPORT_YEAR, REPORT_MONTH
             ),
             "order_dollars",
         ),
