@@ -110,3 +110,15 @@ def test_audit_gates_the_load(spark, source, odd_dir):
         quality.audited_sales_star_load(SourceTables(spark, odd_dir), dirty)
     assert dirty.read("source_quality_audit").count() > 0
     assert not dirty.exists("fact_sales")
+
+
+def test_a_rerun_replaces_every_table_with_the_same_rows(spark, source):
+    wh = run_warehouse(spark, "test")
+    src = SourceTables(spark, source)
+    first = sales_mart.load_sales_star(src, wh)
+    before = {t: sorted(map(tuple, first.table(t).collect())) for t in ("dim_day", "dim_product", "fact_sales")}
+    versions = {t: wh.snapshot(t).version for t in before}
+    again = sales_mart.load_sales_star(src, wh)
+    for t, rows in before.items():
+        assert wh.snapshot(t).version == versions[t] + 1
+        assert sorted(map(tuple, again.table(t).collect())) == rows
