@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators import facts
+from starwright.plans.parallel import run_together
 from starwright.plans.sales_increments import merge_into_fact
 from starwright.plans.sales_mart import FACT, build_sales_dimensions
 from starwright.sources.operational import SourceTables, table_path, verify_schema
@@ -46,14 +47,17 @@ class FactMerger:
     def __init__(self, src: SourceTables, wh: Warehouse):
         self.src = src
         self.wh = wh
-        self.dims = build_sales_dimensions(src, wh)
+        steps = {"dims": lambda: build_sales_dimensions(src, wh)}
         if not wh.exists(ORDER_LOOKUP):
             # Distinct orders once, range-partitioned and sorted by order id:
             # a micro-batch then reads only the row groups of its own ids.
             orders = facts.distinct_orders(
                 src["order_headers"], ["customer_id", "employee_id", "order_date"]
             )
-            wh.replace(ORDER_LOOKUP, orders.repartitionByRange("order_id").sortWithinPartitions("order_id"))
+            steps["orders"] = lambda: wh.replace(
+                ORDER_LOOKUP, orders.repartitionByRange("order_id").sortWithinPartitions("order_id")
+            )
+        self.dims = run_together(steps)["dims"]
         if not wh.exists(FACT):
             wh.commit(FACT, [], SALES_FACT, {"batch_id": -1, PARTITIONS: {}})
         if not wh.exists(UNMATCHED):
