@@ -309,6 +309,7 @@ def version_in_force(
     spec: HistorySpec,
     grain: Sequence[str],
     show: Sequence[str] = (),
+    short_days: int = 31,
 ) -> DataFrame:
     """Each fact row with the version of its natural key in force on its date.
 
@@ -317,42 +318,59 @@ def version_in_force(
     latest ``effective_date`` wins, then the highest key; with none, the
     version columns are NULL.  ``grain`` must identify a fact row.
 
-    Versions are matched month by month: each version is listed once per
-    month of the facts' date range it covers, and facts join on (natural key,
-    month) before the exact date test.  A key's many versions never meet all
-    of its facts, only those of the months they cover.
+    Facts meet candidate versions through time buckets before the exact date
+    test: a version valid for at most ``short_days`` days (within the facts'
+    date range) is listed under each day it covers, a longer one under each
+    month.  Every fact looks in its day's bucket and its month's bucket.  A
+    key's versions rarely overlap, so each bucket holds few versions of a key
+    even when the key changes daily, and no version is listed more than
+    about ``short_days`` times or once per month.
     """
     nk = spec.natural_key
     lo, hi = facts.agg(F.min(date_col), F.max(date_col)).first()
-    month = F.trunc(F.col(date_col), "month")
     if lo is None:
         return facts.select(
             *facts.columns,
             F.lit(None).cast("bigint").alias(f"version_{spec.key}"),
             *[F.lit(None).cast(history.schema[c].dataType).alias(f"version_{c}") for c in show],
         )
-    first = F.greatest(F.trunc(F.col("effective_date"), "month"), F.trunc(F.lit(lo), "month"))
-    last = F.least(
-        F.trunc(F.date_sub(F.col("expiry_date"), 1), "month"), F.trunc(F.lit(hi), "month")
+    # The part of each version's validity inside the facts' date range.
+    first_day = F.greatest(F.col("effective_date"), F.lit(lo))
+    last_day = F.least(F.date_sub(F.col("expiry_date"), 1), F.lit(hi))
+    short = F.datediff(last_day, first_day) < short_days
+    days = F.sequence(first_day, last_day)
+    months = F.sequence(
+        F.trunc(first_day, "month"), F.trunc(last_day, "month"), F.expr("INTERVAL 1 MONTH")
     )
     covering = history.where(
-        F.col(nk).isNotNull() & F.col("effective_date").isNotNull() & F.col("expiry_date").isNotNull()
+        F.col(nk).isNotNull()
+        & F.col("effective_date").isNotNull()
+        & F.col("expiry_date").isNotNull()
+        & (first_day <= last_day)
     ).select(
         F.col(nk).alias("__nk"),
         F.col("effective_date").alias("__eff"),
         F.col("expiry_date").alias("__exp"),
         F.col(spec.key).alias("__key"),
         *[F.col(c).alias(f"__v_{c}") for c in show],
+        F.when(short, F.lit("d")).otherwise(F.lit("m")).alias("__kind"),
+        F.explode(F.when(short, days).otherwise(months)).alias("__bucket"),
+    )
+    d = F.col(date_col)
+    keyed = facts.select(
+        *facts.columns,
         F.explode(
-            F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
-            .otherwise(F.array().cast("array<date>"))
-        ).alias("__month"),
+            F.array(
+                F.struct(F.lit("d").alias("kind"), d.alias("bucket")),
+                F.struct(F.lit("m").alias("kind"), F.trunc(d, "month").alias("bucket")),
+            )
+        ).alias("__at"),
     )
-    keyed = facts.withColumn("__month", month)
     joined = keyed.join(
         covering,
         (keyed[nk] == covering["__nk"])
-        & (keyed["__month"] == covering["__month"])
+        & (keyed["__at.kind"] == covering["__kind"])
+        & (keyed["__at.bucket"] == covering["__bucket"])
         & (covering["__eff"] <= keyed[date_col])
         & (keyed[date_col] < covering["__exp"]),
         "left",

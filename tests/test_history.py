@@ -145,3 +145,38 @@ def test_every_batch_snapshot_equals_applying_its_prefix(spark, odd_dir):
         want = scd.scd2_apply(seeded, prefix, SHIPPER_HISTORY, offset=seeded.count())
         got = wh.read(h.HISTORY, version=seed_version + i)
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())), batch
+
+
+@pytest.mark.parametrize("short_days", [0, 3, 31])
+def test_version_in_force_equals_a_brute_force_lookup(spark, short_days):
+    rnd = random.Random(short_days)
+    base = dt.date(1997, 1, 1)
+    versions = []
+    for key in range(1, 60):
+        eff = base + dt.timedelta(days=rnd.randint(-40, 200))
+        exp = rnd.choice([eff + dt.timedelta(days=rnd.randint(0, 90)), OPEN_END, None])
+        versions.append((key, rnd.choice([1, 1, 1, 2, 3, None]), f"v{key}", None, eff, exp, True))
+    history = spark.createDataFrame(
+        versions,
+        "shipper_key bigint, shipper_id bigint, company_name string, phone string, "
+        "effective_date date, expiry_date date, is_current boolean",
+    )
+    facts = [(i, rnd.choice([1, 2, 3, 4, None]), base + dt.timedelta(days=rnd.randint(0, 150))) for i in range(80)]
+    fact_df = spark.createDataFrame(facts, "fid bigint, shipper_id bigint, full_date date")
+    got = {
+        r.fid: (r.version_shipper_key, r.version_company_name)
+        for r in scd.version_in_force(
+            fact_df, "full_date", history, SHIPPER_HISTORY, grain=["fid"], show=["company_name"],
+            short_days=short_days,
+        ).collect()
+    }
+
+    def lookup(sid, d):
+        found = [
+            (eff, key, name)
+            for key, vsid, name, _, eff, exp, _ in versions
+            if sid is not None and vsid == sid and eff is not None and exp is not None and eff <= d < exp
+        ]
+        return (max(found)[1], max(found)[2]) if found else (None, None)
+
+    assert got == {fid: lookup(sid, d) for fid, sid, d in facts}
