@@ -59,3 +59,26 @@ def test_sales_fact_shuffles_lines_once(spark, small_dir):
     assert text.count("Exchange rangepartitioning(__month") == 1
     assert text.count("Exchange hashpartitioning") == 2 + 2 * 4
     assert "IsNotNull(order_id)" in text
+
+
+def _bracket_groups(text: str) -> int:
+    """Top-level ``[...]`` groups in ``text``."""
+    depth, groups = 0, 0
+    for ch in text:
+        if ch == "[":
+            if depth == 0:
+                groups += 1
+            depth += 1
+        elif ch == "]":
+            depth -= 1
+    return groups
+
+
+@pytest.mark.parametrize("name", [*PLANNED, "surrogate_keys"])
+def test_no_window_runs_over_all_rows_in_one_task(spark, small_dir, name):
+    """Windows without a partition are only the one over per-partition counts."""
+    text = plan_text(JOBS[name](spark, small_dir))
+    for line in text.splitlines():
+        body = line.split("Window ", 1)
+        if len(body) == 2 and body[1].startswith("[") and _bracket_groups(body[1]) == 2:
+            assert "__sw_part" in line, f"{name}: {line.strip()[:160]}"
