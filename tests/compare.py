@@ -16,18 +16,42 @@ SOURCE_TABLES = (
 
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    cols, _, rows = duckdb_result(source_dir, sql)
+    return cols, rows
+
+
+def duckdb_result(source_dir: str, sql: str) -> tuple[list[str], list[str], list[tuple]]:
+    """Column names, DuckDB type names and rows of ``sql`` over the source tables."""
     con = duckdb.connect()
     for t in SOURCE_TABLES:
         path = Path(source_dir) / f"{t}.parquet"
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
+    rel = con.sql(sql)
+    return list(rel.columns), [str(t) for t in rel.types], rel.fetchall()
+
+
+# Spark type names and the DuckDB names of the same types.
+SPARK_TO_DUCKDB = {
+    "bigint": "BIGINT",
+    "int": "INTEGER",
+    "string": "VARCHAR",
+    "date": "DATE",
+    "boolean": "BOOLEAN",
+    "float": "FLOAT",
+    "double": "DOUBLE",
+}
+
+
+def duckdb_type(spark_type: str) -> str:
+    if spark_type.startswith("decimal"):
+        return spark_type.upper().replace(" ", "")
+    return SPARK_TO_DUCKDB.get(spark_type, spark_type)
 
 
 def norm(v):
     if isinstance(v, decimal.Decimal):
-        return ("dec", str(v.quantize(decimal.Decimal("0.01"))) if v == v.to_integral_value() or True else str(v))
+        # Equal values compare equal whatever their scale (1.5 and 1.50).
+        return ("dec", v.normalize())
     if isinstance(v, float):
         return ("num", round(v, 6))
     if isinstance(v, bool):
