@@ -9,6 +9,7 @@ from starwright.functions.slices import SALES_SLICE
 from starwright.operators import dimensions, star
 from starwright.operators.keys import append_with_keys
 from starwright.plans import sales_mart
+from starwright.plans.parallel import run_together
 from starwright.sources import csvfiles
 from starwright.sources.operational import SourceTables, source_scan
 from starwright.sources.schemas import SHIPPER_HISTORY
@@ -98,7 +99,16 @@ def sales_star_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     report = star.product_report(st, sales_mart.REPORT_YEAR, sales_mart.REPORT_MONTH)
     wh.replace("report_product_sales", report)
     stored = wh.read("report_product_sales")
-    csvfiles.csv_export(stored, f"{wh.root}/exports/product_report")
-    csvfiles.csv_export(star.slice_detail(st, SALES_SLICE), f"{wh.root}/exports/slice_detail")
-    csvfiles.csv_export(star.slice_total(st, SALES_SLICE), f"{wh.root}/exports/slice_total")
+    exports = f"{wh.root}/exports"
+    run_together(
+        {
+            "product_report": lambda: csvfiles.csv_export(stored, f"{exports}/product_report"),
+            "slice_detail": lambda: csvfiles.csv_export(
+                star.slice_detail(st, SALES_SLICE), f"{exports}/slice_detail"
+            ),
+            "slice_total": lambda: csvfiles.csv_export(
+                star.slice_total(st, SALES_SLICE), f"{exports}/slice_total"
+            ),
+        }
+    )
     return stored.orderBy(*linguistic_order("category_name", "product_name"))
