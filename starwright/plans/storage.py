@@ -91,10 +91,11 @@ def export_product_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return csvfiles.read_csv_text(spark, path, REPORT_COLUMNS)
 
 
-def sales_star_reports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the sales star, export its three reports as CSV, return the product report."""
-    src = SourceTables(spark, source_dir)
-    wh = run_warehouse(spark, "reports")
+def export_sales_reports(src: SourceTables, wh: Warehouse) -> DataFrame:
+    """Load the sales star, export its three reports as CSV under ``<warehouse>/exports``.
+
+    Returns the stored product report in linguistic order.
+    """
     st = sales_mart.load_sales_star(src, wh).star()
     report = star.product_report(st, sales_mart.REPORT_YEAR, sales_mart.REPORT_MONTH)
     wh.replace("report_product_sales", report)
@@ -112,3 +113,8 @@ def sales_star_reports(spark: SparkSession, source_dir: str) -> DataFrame:
         }
     )
     return stored.orderBy(*linguistic_order("category_name", "product_name"))
+
+
+def sales_star_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the sales star, export its three reports as CSV, return the product report."""
+    return export_sales_reports(SourceTables(spark, source_dir), run_warehouse(spark, "reports"))

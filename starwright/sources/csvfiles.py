@@ -21,14 +21,21 @@ _CSV_OPTIONS = {
 
 
 def as_text(df: DataFrame) -> DataFrame:
-    """Every column as text; decimals keep their scale as plain digits."""
+    """Every column as text; decimals keep their scale as plain digits.
+
+    A row whose only field is NULL would be an empty line, which CSV readers
+    skip, so in a one-column file of numbers or dates a NULL is written as
+    ``""``: no number or date is an empty string, so it still reads as
+    "no value".
+    """
+    single = len(df.schema.fields) == 1
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
-        if isinstance(f.dataType, T.DecimalType):
-            cols.append(c.cast("string").alias(f.name))
-        elif isinstance(f.dataType, T.StringType):
+        if isinstance(f.dataType, T.StringType):
             cols.append(c)
+        elif single:
+            cols.append(F.coalesce(c.cast("string"), F.lit("")).alias(f.name))
         else:
             cols.append(c.cast("string").alias(f.name))
     return df.select(*cols)

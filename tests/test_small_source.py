@@ -122,3 +122,25 @@ def test_a_rerun_replaces_every_table_with_the_same_rows(spark, source):
     for t, rows in before.items():
         assert wh.snapshot(t).version == versions[t] + 1
         assert sorted(map(tuple, again.table(t).collect())) == rows
+
+
+def test_reports_are_exported_as_csv(spark, source):
+    from starwright.plans import storage
+    from starwright.sources import csvfiles
+
+    wh = run_warehouse(spark, "test")
+    report = storage.export_sales_reports(SourceTables(spark, source), wh).collect()
+    back = csvfiles.read_csv_text(spark, f"{wh.root}/exports/product_report", storage.REPORT_COLUMNS)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(
+        (r.category_name, r.product_name, str(r.order_dollars)) for r in report
+    )
+    # No line here is a beverage, so the one-row total is NULL, written as ""
+    # so that the one-column row is not an empty line.
+    import glob
+
+    text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(f"{wh.root}/exports/slice_total/part-*")))
+    assert text == 'total_sales\n""\n'
+    detail = spark.read.option("header", "true").csv(f"{wh.root}/exports/slice_detail")
+    assert detail.columns == [
+        "product_name", "product_key", "category_id", "month_name", "title", "country", "order_dollars",
+    ]
