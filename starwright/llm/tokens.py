@@ -84,12 +84,15 @@ class Encoder:
         return out
 
     def _look_up(self, pieces: list[str]) -> list[bytes]:
-        new = [x for x in pieces if x not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_PIECES:
-            self.known, new = {}, pieces
-        ids = self._new_ids(new)
-        found = [self.known[x] if x in self.known else ids[x] for x in pieces]
-        self.known.update((k, v) for k, v in ids.items() if len(k) <= LONGEST_REMEMBERED)
+        found = list(map(self.known.get, pieces))
+        missing = [i for i, x in enumerate(found) if x is None]
+        if missing:
+            ids = self._new_ids(list({pieces[i] for i in missing}))
+            for i in missing:
+                found[i] = ids[pieces[i]]
+            if len(self.known) + len(ids) > REMEMBERED_PIECES:
+                self.known = {}
+            self.known.update((k, v) for k, v in ids.items() if len(k) <= LONGEST_REMEMBERED)
         return found
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -115,9 +118,7 @@ class Encoder:
             codes = codes.copy()
             codes[offsets[:-1]] = np.arange(len(kinds), len(kinds) + len(firsts))
             kinds = [" " + x for x in kinds] + firsts
-        distinct = dict.fromkeys(kinds)
-        distinct.update(zip(distinct, self._look_up(list(distinct))))
-        parts = [distinct[x] for x in kinds]
+        parts = self._look_up(kinds)
         lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         pool = np.frombuffer(b"".join(parts), dtype="<u4")
         starts = np.cumsum(lengths) - lengths
