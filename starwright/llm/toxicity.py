@@ -50,7 +50,7 @@ STANDS_FOR = {
     "+": "t",
     "€": "e",
 }
-SUBSTITUTED, SHORTENED, JOINED = 1.5, 0.5, 0.2  # costs in nats
+SUBSTITUTED, SHORTENED, JOINED, MEANT = 1.5, 0.5, 0.2, 3.0  # costs in nats; MEANT: a sign stands for itself
 
 _SIGNS = re.escape("".join(STANDS_FOR))
 _DISGUISED = re.compile(rf"[{_SIGNS}][^\W\d_]|[^\W\d_][0-9@$+€]+$|([^\W\d_])\1\1")
@@ -108,7 +108,7 @@ class Decoder:
         if apart and c in " .*_-":
             return [(at + 1, "", JOINED), (at + 1, " ", 0.0)]
         steps = [(at + 1, x, SUBSTITUTED) for x in STANDS_FOR.get(c, "")]
-        steps.append((at + 1, c if c.isalpha() else " ", 0.0))
+        steps.append((at + 1, c if c.isalpha() else " ", MEANT if c in STANDS_FOR else 0.0))
         if c.isalpha() and token[at : at + 3] == c * 3 and token[at - 1 : at] != c:
             end = at + 3
             while token[end : end + 1] == c:

@@ -66,7 +66,11 @@ def test_decoding_finds_the_cheapest_spelling(decoder):
     """Against all paths through the lattice, one by one."""
     costs, k = np.array(decoder.costs), toxicity.K
     for token in ("s1lv3r", "4pp1e", "t4bl3s"):
-        choices = [[(x, toxicity.SUBSTITUTED) for x in toxicity.STANDS_FOR.get(c, "")] + [(c if c.isalpha() else " ", 0)] for c in token]
+        signs = toxicity.STANDS_FOR
+        choices = [
+            [(x, toxicity.SUBSTITUTED) for x in signs[c]] + [(" ", toxicity.MEANT)] if c in signs else [(c, 0)]
+            for c in token
+        ]
 
         def price(path):
             a = b = 0
