@@ -273,19 +273,19 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3, rounds: int = 3
     return w[:-1].astype(np.float64), float(w[-1])
 
 
-def learn(
-    docs: DataFrame, labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS, most_features: int = FEATURES
-) -> Model:
-    """Count the language model over ``docs`` (text) and fit the classifier on ``labelled`` (text, toxic).
+def learn(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS, most_features: int = FEATURES) -> Model:
+    """Count the language model over ``docs`` (doc_id, text) and fit the classifier on ``labels`` (doc_id, toxic).
 
-    At most ``per_class`` labelled rows of each class are used, picked by
+    At most ``per_class`` labelled documents of each class are used, picked by
     hash.  Without rows of both classes every score is low.
     """
     spark = docs.sparkSession
     model = Model(letter_costs(letter_counts(docs)))
-    labelled = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
-    picked = [labelled.where(F.col("toxic") == k).orderBy(F.xxhash64("text")).limit(per_class) for k in (0, 1)]
-    sample = tables.stored(picked[0].union(picked[1]).repartition(8), "labelled-sample")
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
+    picked = [labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for k in (0, 1)]
+    few = F.broadcast(picked[0].union(picked[1]))  # at most per_class rows of each
+    sample = tables.stored(docs.select("doc_id", "text").join(few, "doc_id").select("text", "toxic"), "labelled-sample")
     names = _telling_beginnings(sample, spark.sparkContext.broadcast(model), most_features)
     if not names:
         return model
@@ -329,7 +329,7 @@ def is_held_out(doc_id: Column) -> Column:
 def learn_from_labels(docs: DataFrame, labels: DataFrame) -> Model:
     """A model from ``labels`` (doc_id, toxic) of the rows that are not held out."""
     labels = labels.where(~is_held_out(F.col("doc_id"))).select("doc_id", "toxic").dropna().dropDuplicates(["doc_id"])
-    return learn(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
+    return learn(docs, labels)
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
