@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 #: Pieces remembered per worker; beyond it the memory starts anew.
-REMEMBERED_PIECES = 1_500_000
+REMEMBERED_PIECES = 1_000_000
 #: Pieces longer than this are encoded each time, so memory stays bounded.
 LONGEST_REMEMBERED = 64
 BYTES_PER_STEP = 32_000_000

@@ -170,7 +170,7 @@ class Model:
 class Reader:
     """Turns texts into restored words; remembers what it has met."""
 
-    MOST_WORDS = 2_000_000
+    MOST_WORDS = 500_000
 
     def __init__(self, model: Model):
         self.model = model
@@ -311,16 +311,21 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
-                logit = _reader(shared).counts(part["text"]) @ shared.value.weights + shared.value.bias
-                found = 1 / (1 + np.exp(-np.clip(logit, -50, 50)))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(found)], names=["doc_id", "score"])
+        for part, found in _scored(batches, shared):
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(found)], names=["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
 
 
+def _scored(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Parts of the batches, with a score for each row."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 2000):
+            part = batch.slice(at, 2000)
+            logit = _reader(shared).counts(part["text"]) @ shared.value.weights + shared.value.bias
+            yield part, 1 / (1 + np.exp(-np.clip(logit, -50, 50)))
+
+
 def is_held_out(doc_id: Column) -> Column:
     """One row in five, by checksum, is kept from learning."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
@@ -334,8 +339,13 @@ def learn_from_labels(docs: DataFrame, labels: DataFrame) -> Model:
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents that score below ``threshold``, unchanged."""
-    toxic = score(docs, learn_from_labels(docs, labels)).where(F.col("score") >= threshold).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    shared = docs.sparkSession.sparkContext.broadcast(learn_from_labels(docs, labels))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, found in _scored(batches, shared):
+            yield part.filter(pa.array(found < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def scored_documents(spark: SparkSession, source_dir: str) -> DataFrame:
