@@ -62,7 +62,7 @@ def check_domain(df: DataFrame, column: str, allowed: Sequence[str]) -> DataFram
 
 def text_length(col: str) -> Column:
     """Characters after removing trailing spaces; leading spaces count."""
-    return F.char_length(F.regexp_replace(F.col(col), " +$", ""))
+    return F.char_length(F.rtrim(F.col(col)))
 
 
 def check_type_bounds(

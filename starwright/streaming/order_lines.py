@@ -25,19 +25,20 @@ from starwright.sources.warehouse import PARTITIONS, Warehouse, run_warehouse
 
 UNMATCHED = "fact_sales_unmatched"
 ORDER_LOOKUP = "order_lookup"
+DIMENSIONS = ("dim_day", "dim_employee", "dim_customer", "dim_product")
 
 
 def read_line_stream(spark: SparkSession, source_dir: str, table: str = "order_details") -> DataFrame:
     """``<source_dir>/<table>.parquet`` and later arrivals ``<table>*.parquet`` as a stream.
 
-    Files are taken one per micro-batch, oldest first.
+    Each may be one file or a folder of part files.  Files are taken one per
+    micro-batch, oldest first.
     """
     verify_schema(spark.read.parquet(table_path(source_dir, table)).schema, ORDER_DETAILS, table)
     return (
         spark.readStream.schema(ORDER_DETAILS)
-        .option("pathGlobFilter", f"{table}*.parquet")
         .option("maxFilesPerTrigger", 1)
-        .parquet(source_dir)
+        .parquet(f"{source_dir}/{table}*.parquet")
     )
 
 
@@ -47,7 +48,9 @@ class FactMerger:
     def __init__(self, src: SourceTables, wh: Warehouse):
         self.src = src
         self.wh = wh
-        steps = {"dims": lambda: build_sales_dimensions(src, wh)}
+        # Stored facts hold the keys of the stored dimensions, so a restart must not renumber them.
+        started = wh.exists(FACT)
+        steps = {} if started else {"dims": lambda: build_sales_dimensions(src, wh)}
         if not wh.exists(ORDER_LOOKUP):
             # Distinct orders once, range-partitioned and sorted by order id:
             # a micro-batch then reads only the row groups of its own ids.
@@ -57,7 +60,8 @@ class FactMerger:
             steps["orders"] = lambda: wh.replace(
                 ORDER_LOOKUP, orders.repartitionByRange("order_id").sortWithinPartitions("order_id")
             )
-        self.dims = run_together(steps)["dims"]
+        built = run_together(steps)
+        self.dims = {name: wh.read(name) for name in DIMENSIONS} if started else built["dims"]
         if not wh.exists(FACT):
             wh.commit(FACT, [], SALES_FACT, {"batch_id": -1, PARTITIONS: {}})
         if not wh.exists(UNMATCHED):

@@ -29,14 +29,14 @@ QUARANTINE_SCHEMA = T.StructType(
 def read_change_stream(spark: SparkSession, source_dir: str, table: str = "shipper_changes") -> DataFrame:
     """``<source_dir>/<table>.parquet`` and later arrivals ``<table>*.parquet`` as a stream.
 
-    Files are taken one per micro-batch, oldest first.
+    Each may be one file or a folder of part files.  Files are taken one per
+    micro-batch, oldest first.
     """
     verify_schema(spark.read.parquet(table_path(source_dir, table)).schema, SHIPPER_CHANGES, table)
     return (
         spark.readStream.schema(SHIPPER_CHANGES)
-        .option("pathGlobFilter", f"{table}*.parquet")
         .option("maxFilesPerTrigger", 1)
-        .parquet(source_dir)
+        .parquet(f"{source_dir}/{table}*.parquet")
     )
 
 
@@ -47,12 +47,15 @@ class HistoryApplier:
         self.wh = wh
 
     def seed(self, src: SourceTables) -> None:
-        if self.wh.exists(HISTORY):
-            return
-        seed_history(src, self.wh)
+        """Store the first versions; a start that was stopped on the way is completed."""
+        if not self.wh.exists(QUARANTINE):
+            self.wh.create_empty(QUARANTINE, QUARANTINE_SCHEMA)
+        if not self.wh.exists(HISTORY):
+            seed_history(src, self.wh)
         snap = self.wh.snapshot(HISTORY)
+        if "batch_id" in snap.meta:
+            return
         self.wh.commit(HISTORY, list(snap.parts), snap.schema, dict(snap.meta, batch_id=-1, accepted=0))
-        self.wh.create_empty(QUARANTINE, QUARANTINE_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         snap = self.wh.snapshot(HISTORY)
