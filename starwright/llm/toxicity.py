@@ -170,12 +170,13 @@ class Model:
 class Reader:
     """Turns texts into restored words; remembers what it has met."""
 
-    MOST_WORDS = 500_000
+    MOST_WORDS = 1_000_000
 
     def __init__(self, model: Model):
         self.model = model
         self.decoder = Decoder(model.costs)
         self.known: dict[str, tuple[int, ...]] = {}
+        self.stems = {f.rstrip(".")[: PREFIXES[0]] for f in model.features}  # no other word has features
 
     def words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
         """Where each text's tokens start, the tokens' codes, and the distinct tokens."""
@@ -196,7 +197,7 @@ class Reader:
         if found is None:
             columns = self.model.features
             words = _LETTERS.findall(self.decoder.restored(token))
-            found = tuple([columns[f] for w in words for f in beginnings(w) if f in columns])
+            found = tuple([columns[f] for w in words if w[: PREFIXES[0]] in self.stems for f in beginnings(w) if f in columns])
             if len(self.known) >= self.MOST_WORDS:
                 self.known.clear()
             self.known[token] = found
