@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from starwright.llm import repeated_bytes
 
 
@@ -20,7 +22,8 @@ def direct(texts):
     return out
 
 
-def test_matches_direct_search(documents):
+@pytest.mark.parametrize("crowd", [repeated_bytes.CROWD, 2])
+def test_matches_direct_search(documents, crowd):
     rng = random.Random(12)
     words = ["".join(rng.choices("abcdefé", k=rng.randint(1, 9))) for _ in range(400)]
     passages = [" ".join(rng.choices(words, k=rng.choice([12, 18, 25, 40, 80]))) for _ in range(12)]
@@ -29,7 +32,7 @@ def test_matches_direct_search(documents):
         parts = [" ".join(rng.choices(words, k=rng.randint(0, 60))), rng.choice(passages), "", rng.choice(passages)]
         texts[i] = " ".join(rng.sample(parts, rng.randint(1, 4)))
     texts |= {100: None, 101: "", 102: texts[5], 103: "a" * 1000, 104: "a" * 99, 105: "b" * 100, 106: "ab" * 300, 107: "b" * 101}
-    rows = repeated_bytes.without_repeated_bytes(documents(texts)).collect()
+    rows = repeated_bytes.without_repeated_bytes(documents(texts), crowd).collect()
     assert {r.doc_id: bytes(r.kept) for r in rows} == direct(texts)
     assert all(r.n_bytes == len(r.kept) + sum(s.end - s.start for s in r.spans) for r in rows)
 
