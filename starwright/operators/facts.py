@@ -77,21 +77,14 @@ def build_fact(
     lines: DataFrame,
     lookups: Sequence[Lookup],
     measures: Sequence[Measure],
-    range_by: Sequence[str] = (),
 ) -> DataFrame:
     """Sum ``lines`` to the grain of ``lookups``' surrogate keys.
 
     Output columns: each lookup's key, then each lookup's ``show`` columns,
-    then the measures.  ``range_by`` names line columns that depend only on
-    the grain (such as the month of the order date): the aggregate's shuffle
-    then range-partitions on them, so each task holds a contiguous range of
-    them and a later partitioned write makes one or two files per task
-    instead of one per value.
+    then the measures.  Each task sums its own lines before the shuffle, so a
+    product with very many lines sends only its partial sums.
     """
     grain = list(dict.fromkeys(c for lk in lookups for c in lk.on))
-    if range_by:
-        lines = lines.repartitionByRange(*range_by, grain[0])
-        grain = [*range_by, *grain]
     summed = lines.groupBy(*grain).agg(*[sum_measure(m) for m in measures])
     for lk in lookups:
         # Rename the dimension's natural columns to the line's names so the
@@ -163,7 +156,6 @@ def fact_sales(
     dim_employee: DataFrame,
     dim_customer: DataFrame,
     dim_day: DataFrame,
-    range_by: Sequence[str] = (),
 ) -> DataFrame:
     """Quantity and dollars (quantity x the line's own price) per product, employee, customer, day."""
     fact = build_fact(
@@ -175,7 +167,6 @@ def fact_sales(
             day_lookup(dim_day),
         ],
         [QUANTITY_ORDERED, ORDER_DOLLARS],
-        range_by,
     )
     return _reorder(fact, SALES_COLUMNS)
 

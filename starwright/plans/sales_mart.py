@@ -98,12 +98,9 @@ def sales_fact(src: SourceTables, dims: dict[str, DataFrame], orders_filter=None
     headers = src["order_headers"]
     if orders_filter is not None:
         headers = headers.where(orders_filter)
-    lines = facts.sales_lines(headers, src["order_details"]).withColumn(
-        MONTH, month_key("order_date")
-    )
+    lines = facts.sales_lines(headers, src["order_details"])
     return facts.fact_sales(
-        lines, dims["dim_product"], dims["dim_employee"], dims["dim_customer"], dims["dim_day"],
-        range_by=[MONTH],
+        lines, dims["dim_product"], dims["dim_employee"], dims["dim_customer"], dims["dim_day"]
     )
 
 
@@ -131,22 +128,18 @@ def store_sales_fact(
     fact: DataFrame,
     base: Snapshot | None = None,
     meta: dict | None = None,
-    compact: bool = False,
 ) -> Snapshot:
     """Store the sales fact partitioned by month and sorted by day within each file.
 
     Month partitions let a merge rewrite only the months it touches and let
     reports read only the months they ask for; the day sort (a local sort,
     no shuffle) makes row groups cover narrow day ranges.  With ``base``,
-    months ``fact`` does not hold keep their stored rows.  ``compact``
-    range-partitions the rows by day first, so each task writes the files of
-    one or two months only; a fact loaded by :func:`sales_fact` already
-    arrives that way.
+    months ``fact`` does not hold keep their stored rows.  The rows are
+    rebalanced by month before the write: a small month is one file, and
+    adaptive execution splits a big one over several tasks.
     """
     rows = conform(fact, SALES_FACT).withColumn(MONTH, month_key("full_date"))
-    if compact:
-        rows = rows.repartitionByRange(MONTH, "day_key")
-    rows = rows.sortWithinPartitions(MONTH, "day_key")
+    rows = rows.hint("rebalance", F.col(MONTH)).sortWithinPartitions(MONTH, "day_key")
     return wh.replace_partitions(FACT, rows, MONTH, base=base, meta=meta)
 
 

@@ -7,6 +7,7 @@ shipper), so their keys are conformed and can be compared directly.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,63 +40,80 @@ class ShipmentMart:
         return drill.FactMeasure(self.table("fact_shipments"), "quantity_shipped", "shipped")
 
 
-def build_dimensions(src: SourceTables, wh: Warehouse) -> dict[str, DataFrame]:
-    """Store the fixed 1997 calendar and the customer, employee, product and shipper dimensions."""
-    spark = src.spark
+FACTS = ("fact_orders", "fact_shipments")
+
+
+def build_dimensions(
+    src: SourceTables, wh: Warehouse, wanted: Sequence[str] = FACTS
+) -> dict[str, DataFrame]:
+    """Store the 1997 calendar and the dimensions that the ``wanted`` tables use.
+
+    ``wanted`` may also name a dimension that no fact uses, such as
+    ``dim_employee``.
+    """
+    builders = {
+        "dim_day": ("day_key", lambda: dimensions.dim_day_between(src.spark, CALENDAR_START, CALENDAR_END)),
+        "dim_customer": ("customer_key", lambda: dimensions.dim_customer(src["customers"])),
+        "dim_product": ("product_key", lambda: dimensions.dim_product(src["products"], src["categories"])),
+    }
+    if "fact_shipments" in wanted:
+        builders["dim_shipper"] = ("shipper_key", lambda: dimensions.dim_shipper(src["shippers"]))
+    if "dim_employee" in wanted:
+        builders["dim_employee"] = ("employee_key", lambda: dimensions.dim_employee(src["employees"]))
     return run_together(
         {
-            "dim_day": lambda: store_dimension(
-                wh, "dim_day", dimensions.dim_day_between(spark, CALENDAR_START, CALENDAR_END), "day_key"
-            ),
-            "dim_customer": lambda: store_dimension(
-                wh, "dim_customer", dimensions.dim_customer(src["customers"]), "customer_key"
-            ),
-            "dim_employee": lambda: store_dimension(
-                wh, "dim_employee", dimensions.dim_employee(src["employees"]), "employee_key"
-            ),
-            "dim_product": lambda: store_dimension(
-                wh, "dim_product", dimensions.dim_product(src["products"], src["categories"]), "product_key"
-            ),
-            "dim_shipper": lambda: store_dimension(
-                wh, "dim_shipper", dimensions.dim_shipper(src["shippers"]), "shipper_key"
-            ),
+            name: lambda name=name, key=key, build=build: store_dimension(wh, name, build(), key)
+            for name, (key, build) in builders.items()
         }
     )
 
 
+def fact(
+    name: str, src: SourceTables, dims: dict[str, DataFrame], shipment_date: str = "order_date"
+) -> DataFrame:
+    """One fact of the mart, from the orders within the calendar only.
+
+    The calendar's bounds go to the order scan, so other years' orders are
+    neither joined nor summed.
+    """
+    date = shipment_date if name == "fact_shipments" else "order_date"
+    headers = src["order_headers"].where(F.col(date).between(F.lit(CALENDAR_START), F.lit(CALENDAR_END)))
+    shared = headers, src["order_details"], dims["dim_product"], dims["dim_customer"], dims["dim_day"]
+    if name == "fact_orders":
+        return facts.fact_orders(*shared)
+    return facts.fact_shipments(*shared, dims["dim_shipper"], date_col=date)
+
+
 def load_shipment_mart(
-    src: SourceTables, wh: Warehouse, shipment_date: str = "order_date"
+    src: SourceTables,
+    wh: Warehouse,
+    shipment_date: str = "order_date",
+    wanted: Sequence[str] = FACTS,
 ) -> ShipmentMart:
-    """Build and store the dimensions, ``fact_orders`` and ``fact_shipments``.
+    """Build and store the ``wanted`` facts and their dimensions.
 
     ``shipment_date`` picks the date that dates a shipment: the order date,
     or ``"shipped_date"`` for the day it left.  A rerun replaces every table.
     """
-    dims = build_dimensions(src, wh)
-    headers, details = src["order_headers"], src["order_details"]
+    dims = build_dimensions(src, wh, wanted)
     run_together(
         {
-            "fact_orders": lambda: wh.replace(
-                "fact_orders",
-                facts.fact_orders(
-                    headers, details, dims["dim_product"], dims["dim_customer"], dims["dim_day"]
-                ),
-            ),
-            "fact_shipments": lambda: wh.replace(
-                "fact_shipments",
-                facts.fact_shipments(
-                    headers, details, dims["dim_product"], dims["dim_customer"], dims["dim_day"],
-                    dims["dim_shipper"], date_col=shipment_date,
-                ),
-            ),
+            name: lambda name=name: wh.replace(name, fact(name, src, dims, shipment_date))
+            for name in FACTS
+            if name in wanted
         }
     )
     return ShipmentMart(wh)
 
 
-def _mart(spark: SparkSession, source_dir: str, shipment_date: str = "order_date") -> ShipmentMart:
+def _mart(
+    spark: SparkSession,
+    source_dir: str,
+    shipment_date: str = "order_date",
+    wanted: Sequence[str] = FACTS,
+) -> ShipmentMart:
     return load_shipment_mart(
-        SourceTables(spark, source_dir), run_warehouse(spark, "shipments"), shipment_date
+        SourceTables(spark, source_dir), run_warehouse(spark, "shipments"), shipment_date, wanted
     )
 
 
@@ -104,7 +122,7 @@ def _mart(spark: SparkSession, source_dir: str, shipment_date: str = "order_date
 
 def order_shipment_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both stored facts in one table, told apart by ``fact``."""
-    mart = _mart(spark, source_dir)
+    mart = _mart(spark, source_dir, wanted=[*FACTS, "dim_employee"])
     orders = mart.table("fact_orders").select(
         F.lit("orders").alias("fact"), "product_key", "customer_key", "day_key",
         F.lit(None).cast("bigint").alias("shipper_key"), "product_id", "customer_id",
@@ -120,15 +138,16 @@ def order_shipment_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _mart(spark, source_dir).table("fact_orders")
+    return _mart(spark, source_dir, wanted=["fact_orders"]).table("fact_orders")
 
 
 def fact_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _mart(spark, source_dir).table("fact_shipments")
+    return _mart(spark, source_dir, wanted=["fact_shipments"]).table("fact_shipments")
 
 
 def fact_shipments_by_ship_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _mart(spark, source_dir, shipment_date="shipped_date").table("fact_shipments")
+    mart = _mart(spark, source_dir, shipment_date="shipped_date", wanted=["fact_shipments"])
+    return mart.table("fact_shipments")
 
 
 def _with_product_id(df: DataFrame, mart: ShipmentMart) -> DataFrame:
@@ -248,7 +267,7 @@ def shipments_with_shipper_version(spark: SparkSession, source_dir: str) -> Data
     """
     src = SourceTables(spark, source_dir)
     wh = run_warehouse(spark, "shipments")
-    mart = load_shipment_mart(src, wh)
+    mart = load_shipment_mart(src, wh, wanted=["fact_shipments"])
     history = load_history(src, wh, effective_date=CALENDAR_START)
     return scd.version_in_force(
         mart.table("fact_shipments"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from starwright.jobs import JOBS
@@ -53,14 +55,48 @@ def test_sales_fact_shuffles_lines_once(spark, small_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # Without broadcasts: orders and lines on order_id, the natural-grain
-    # aggregate (range-partitioned by month), then both sides of each of the
-    # four dimension joins.
+    # aggregate (of partial sums), then both sides of each of the four
+    # dimension joins.
     assert text.count("Exchange hashpartitioning(order_id") == 2
-    assert text.count("Exchange rangepartitioning(__month") == 1
-    assert text.count("Exchange hashpartitioning") == 2 + 2 * 4
+    assert "Exchange rangepartitioning" not in text
+    assert "partial_sum" in text
+    assert text.count("Exchange hashpartitioning") == 2 + 1 + 2 * 4
     assert "IsNotNull(order_id)" in text
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10MB"])
+def test_sales_fact_has_few_files_per_month(spark, small_dir, threshold):
+    """A small month is one file, whether or not the dimensions can be broadcast."""
+    from starwright.plans import sales_mart
+    from starwright.sources.operational import SourceTables
+    from starwright.sources.warehouse import run_warehouse
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        star = sales_mart.load_sales_star(SourceTables(spark, small_dir), run_warehouse(spark, "files"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    fact = star.table("fact_sales")
+    months = fact.selectExpr("year(full_date)", "month(full_date)").distinct().count()
+    assert len(fact.inputFiles()) == months
+
+
+@pytest.mark.parametrize(
+    "name, date", [("fact_orders", "order_date"), ("fact_shipments", "order_date"), ("fact_shipments", "shipped_date")]
+)
+def test_calendar_bounds_reach_the_order_scan(spark, small_dir, name, date):
+    from starwright.plans import shipment_mart
+    from starwright.sources.operational import SourceTables
+    from starwright.sources.warehouse import run_warehouse
+
+    src, wh = SourceTables(spark, small_dir), run_warehouse(spark, "bounds")
+    dims = shipment_mart.build_dimensions(src, wh, [name])
+    assert set(dims) == {"dim_day", "dim_customer", "dim_product"} | ({"dim_shipper"} if name == "fact_shipments" else set())
+    text = plan_text(shipment_mart.fact(name, src, dims, date))
+    assert f"GreaterThanOrEqual({date},1997-01-01)" in text
+    assert re.search(rf"{date}#\d+ <= 1997-12-31", text)
+
+
 def _bracket_groups(text: str) -> int:
     """Top-level ``[...]`` groups in ``text``."""
     depth, groups = 0, 0
