@@ -54,8 +54,8 @@ ROWS = {
         (103, 10, Decimal("5.00"), 4, 0.0),
     ],
     "shipper_changes": [
-        (1, 1, "Update", D(2000, 1, 1), 1, "Speedy aaa", "(503) 555-9831"),
-        (2, 1, "Insert", D(2000, 1, 1), 7, "Canada Post", "123-456-7890"),
+        (1, 1, "Update", D(2001, 3, 9), 1, "Harbour Lines", "555-0171"),
+        (2, 1, "Insert", D(2001, 3, 9), 7, "Ridgeway Couriers", "555-0172"),
     ],
 }
 

@@ -52,17 +52,17 @@ def apply(spark, seed_rows, log_rows, segment_size):
     return sorted(tuple(r) for r in out.collect())
 
 
-def test_reference_example(spark):
+def test_one_update_and_one_insert(spark):
     # Two seed shippers and the two-change log: an update of 1, an insert of 7.
     seed = [(1, "North Freight", "555-0101"), (2, "Bay Cargo", "555-0102")]
     d = dt.date(2000, 1, 1)
-    log = [("Update", d, 1, "Speedy aaa", "(503) 555-9831"), ("Insert", d, 7, "Canada Post", "123-456-7890")]
+    log = [("Update", d, 1, "Harbour Lines", "555-0171"), ("Insert", d, 7, "Ridgeway Couriers", "555-0172")]
     got = apply(spark, seed, log, scd.SEGMENT_SIZE)
     assert got == [
         (1, 1, "North Freight", "555-0101", dt.date(1999, 1, 1), d, False),
         (2, 2, "Bay Cargo", "555-0102", dt.date(1999, 1, 1), OPEN_END, True),
-        (3, 1, "Speedy aaa", "(503) 555-9831", d, OPEN_END, True),
-        (4, 7, "Canada Post", "123-456-7890", d, OPEN_END, True),
+        (3, 1, "Harbour Lines", "555-0171", d, OPEN_END, True),
+        (4, 7, "Ridgeway Couriers", "555-0172", d, OPEN_END, True),
     ]
 
 
