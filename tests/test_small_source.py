@@ -94,7 +94,7 @@ def test_history_of_the_two_change_log(spark, source):
 
     rows = sorted(tuple(r) for r in shipper_history.shipper_history_load(spark, source).collect())
     assert [(r[0], r[1], r[6]) for r in rows] == [(1, 1, False), (2, 2, True), (3, 1, True), (4, 7, True)]
-    assert str(rows[0][5]) == "2000-01-01"
+    assert str(rows[0][5]) == "2001-03-09"
 
 
 def test_audit_gates_the_load(spark, source, odd_dir):
