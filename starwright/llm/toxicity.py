@@ -168,9 +168,9 @@ class Model:
 
 
 class Reader:
-    """Turns texts into restored words; remembers what it has met."""
+    """Turns texts into restored words; remembers those that take time to read."""
 
-    MOST_WORDS = 1_000_000
+    MOST_WORDS = 200_000
 
     def __init__(self, model: Model):
         self.model = model
@@ -196,11 +196,13 @@ class Reader:
         found = self.known.get(token)
         if found is None:
             columns = self.model.features
-            words = _LETTERS.findall(self.decoder.restored(token))
-            found = tuple([columns[f] for w in words if w[: PREFIXES[0]] in self.stems for f in beginnings(w) if f in columns])
-            if len(self.known) >= self.MOST_WORDS:
-                self.known.clear()
-            self.known[token] = found
+            restored = self.decoder.restored(token)
+            words = [w for w in _LETTERS.findall(restored) if w[: PREFIXES[0]] in self.stems]
+            found = tuple([columns[f] for w in words for f in beginnings(w) if f in columns])
+            if words or restored is not token:
+                if len(self.known) >= self.MOST_WORDS:
+                    self.known.clear()
+                self.known[token] = found
         return found
 
     def counts(self, texts: pa.Array) -> np.ndarray:
