@@ -23,7 +23,7 @@ REMEMBERED_PIECES = 1_000_000
 #: Pieces longer than this are encoded each time, so memory stays bounded.
 LONGEST_REMEMBERED = 64
 BYTES_PER_STEP = 32_000_000
-WORDS_PER_TEXT = 500
+WORDS_PER_TEXT = 100
 
 _SPACE_AMONG_SPACES = r"[\s\v\x1c-\x1f\x85\p{Z}] [\s\v\x1c-\x1f\x85\p{Z}]"
 _SAFE_CUT = re.compile(r"(?= \S)|(?<=\S)(?= )")
