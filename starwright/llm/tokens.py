@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from starwright.llm import worker_memory
+
 #: Pieces remembered per worker; beyond it the memory starts anew.
 REMEMBERED_PIECES = 1_000_000
 #: Pieces longer than this are encoded each time, so memory stays bounded.
@@ -28,8 +30,6 @@ WORDS_PER_TEXT = 100
 _SPACE_AMONG_SPACES = r"[\s\v\x1c-\x1f\x85\p{Z}] [\s\v\x1c-\x1f\x85\p{Z}]"
 _SAFE_CUT = re.compile(r"(?= \S)|(?<=\S)(?= )")
 
-_encoders: dict[str, "Encoder"] = {}
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to TOKENIZER_DIR."""
@@ -136,8 +136,6 @@ class Encoder:
 def encoder(shared: Broadcast, space_starts_word: bool) -> Encoder:
     """This worker's encoder for a shared tokenizer, kept between tasks."""
     definition = shared.value
-    key = f"{hash(definition)}-{space_starts_word}"
-    if key not in _encoders:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already fills every core
-        _encoders[key] = Encoder(definition, space_starts_word)
-    return _encoders[key]
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already fills every core
+    key = ("encoder", hash(definition), space_starts_word)
+    return worker_memory.kept(key, lambda: Encoder(definition, space_starts_word))

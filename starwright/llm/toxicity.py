@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm import tables
+from starwright.llm import tables, worker_memory
 
 #: Labelled rows of each class that the classifier is fitted on, at most.
 SAMPLE_PER_CLASS = 4000
@@ -218,16 +218,10 @@ class Reader:
         return np.log1p(out)
 
 
-_readers: dict[str, Reader] = {}
-
-
 def _reader(shared: Broadcast) -> Reader:
     """This worker's reader for a model, kept between tasks."""
     model = shared.value
-    if model.key not in _readers:
-        _readers.clear()
-        _readers[model.key] = Reader(model)
-    return _readers[model.key]
+    return worker_memory.kept(("reader", model.key), lambda: Reader(model))
 
 
 def _telling_beginnings(sample: DataFrame, shared: Broadcast, most: int) -> list[str]:
