@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.plans import (
+    deliveries,
     quality,
     sales_increments,
     sales_mart,
@@ -87,6 +88,12 @@ JOBS: dict[str, Job] = {
         "check_domain": quality.check_domain_job,
         "check_type_bounds": quality.check_type_bounds_job,
         "source_quality_audit": quality.source_quality_audit,
+        "sales_star_rebuild_changed_sources": deliveries.changed_fact_rows,
+        "sales_star_refresh_keeping_keys": deliveries.refreshed_dimension_rows,
+        "restated_sales_report": deliveries.restated_sales,
+        "guarded_sales_star_load": deliveries.guarded_sales_star_load,
+        "product_history_from_deliveries": deliveries.product_history,
+        "order_fulfilment_snapshot": deliveries.order_fulfilment,
 }
 
 

@@ -8,7 +8,9 @@ folder (``spark.checkpoint.dir``) and return their result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,27 +72,23 @@ def store_dimension(wh: Warehouse, name: str, dim: DataFrame, key: str) -> DataF
     return wh.read(name)
 
 
+#: Each sales dimension's key and how it is built from the source tables.
+SALES_DIMENSIONS: dict[str, tuple[str, Callable[[SourceTables], DataFrame]]] = {
+    "dim_day": ("day_key", lambda src: dimensions.dim_day_from_data(src["order_headers"], "order_date")),
+    "dim_employee": ("employee_key", lambda src: dimensions.dim_employee(src["employees"])),
+    "dim_customer": ("customer_key", lambda src: dimensions.dim_customer(src["customers"])),
+    "dim_product": ("product_key", lambda src: dimensions.dim_product(src["products"], src["categories"])),
+}
+
+
 def build_sales_dimensions(src: SourceTables, wh: Warehouse) -> dict[str, DataFrame]:
     """Build, check and store the four sales dimensions, side by side."""
-    return run_together(
-        {
-            "dim_day": lambda: store_dimension(
-                wh, "dim_day", dimensions.dim_day_from_data(src["order_headers"], "order_date"), "day_key"
-            ),
-            "dim_employee": lambda: store_dimension(
-                wh, "dim_employee", dimensions.dim_employee(src["employees"]), "employee_key"
-            ),
-            "dim_customer": lambda: store_dimension(
-                wh, "dim_customer", dimensions.dim_customer(src["customers"]), "customer_key"
-            ),
-            "dim_product": lambda: store_dimension(
-                wh,
-                "dim_product",
-                dimensions.dim_product(src["products"], src["categories"]),
-                "product_key",
-            ),
-        }
-    )
+
+    def load(name: str) -> DataFrame:
+        key, build = SALES_DIMENSIONS[name]
+        return store_dimension(wh, name, build(src), key)
+
+    return run_together({name: partial(load, name) for name in SALES_DIMENSIONS})
 
 
 def sales_fact(src: SourceTables, dims: dict[str, DataFrame], orders_filter=None) -> DataFrame:

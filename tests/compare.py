@@ -11,7 +11,8 @@ import duckdb
 
 SOURCE_TABLES = (
     "order_headers", "order_details", "products", "categories", "customers",
-    "employees", "shippers", "shipper_changes",
+    "employees", "shippers", "shipper_changes", "later_order_headers",
+    "later_order_details", "later_products", "later_employees", "later_customers",
 )
 
 
@@ -25,6 +26,8 @@ def duckdb_result(source_dir: str, sql: str) -> tuple[list[str], list[str], list
     con = duckdb.connect()
     for t in SOURCE_TABLES:
         path = Path(source_dir) / f"{t}.parquet"
+        if t.startswith("later_") and not path.exists():
+            continue
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)
     return list(rel.columns), [str(t) for t in rel.types], rel.fetchall()
