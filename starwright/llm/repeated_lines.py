@@ -5,11 +5,13 @@ ranks the runs of 1, 2, 4, ... lines that start at each line: the rank of a run
 is the place of its halves' ranks in a global sort.  Two overlapping ranks
 then name a run of any length.
 
-A repeated run counts if it has at least ``min_words`` words.  The suffixes
+Every repeated run counts, a single short line too, unless the caller asks for
+runs of at least ``min_words`` words.  The suffixes
 that share such a beginning are one longest-common-prefix interval of the
 suffix order; its first run stays and the others go.  It is enough to compare
 the shortest runs of that many words from each line on and up to each line:
-together they cover every longer repeated run and nothing else.
+together they cover every longer repeated run and nothing else.  Without a
+minimum these are the single lines, as each line of a repeated run repeats.
 
 Lines that occur once cannot be part of a repeated run and drop out at the
 first round.  A very common line is one key of a grouped count and of a join
@@ -23,15 +25,18 @@ from pyspark.sql import functions as F
 
 from starwright.llm import tables
 
-#: The shortest run that is deleted, so that short common lines stay.
-MIN_WORDS = 10
+#: Scripts written without spaces, where each letter counts as a word.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+#: A word; a longer string without white space counts once per 20 characters.
+_WORD = rf"[{_UNSPACED}]|[^\s{_UNSPACED}]{{1,20}}"
 
 _DOC = ["doc_id", "text_hash"]
 
 
-def _line_table(docs: DataFrame) -> DataFrame:
-    """One row per line that is not blank: its number, ids, words and the words before it."""
+def _line_table(docs: DataFrame, min_words: int) -> DataFrame:
+    """One row per line that is not blank: its number, ids, words and the words up to its end."""
     line = F.trim("line")
+    words = F.greatest(F.regexp_count(line, F.lit(_WORD)), F.lit(1)) if min_words > 1 else F.lit(1)  # any line is enough for 1
     in_order = Window.partitionBy(*_DOC).orderBy("n")
     return (
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("n", "line"))
@@ -41,7 +46,7 @@ def _line_table(docs: DataFrame) -> DataFrame:
             "n",
             F.xxhash64("line").alias("id_a"),
             F.xxhash64(F.lit(1), "line").alias("id_b"),
-            (F.length(line) - F.length(F.translate(line, " ", "")) + 1).alias("words"),
+            words.alias("words"),
         )
         .repartition(*_DOC)
         .dropDuplicates([*_DOC, "n"])  # rows that repeat a document are one document
@@ -114,16 +119,17 @@ def _shortest_runs(ranked: DataFrame, levels: int, min_words: int) -> DataFrame:
     )
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
     """(doc_id, text_hash, gone): per document, the sorted numbers of the lines to delete."""
     levels = max(1, min_words.bit_length())
-    lines = tables.stored(_line_table(docs), "lines")
+    lines = tables.stored(_line_table(docs, min_words), "lines")
     ranked = tables.stored(_suffix_ranks(lines, levels), "suffix-ranks")
     runs = tables.stored(_shortest_runs(ranked, levels, min_words), "repeated-runs")
     name = ["head", "tail", (F.col("last") - F.col("start")).alias("length")]
     at = F.struct(*_DOC, "start")
     named = runs.select(*_DOC, "start", "last", *name)
     firsts = named.groupBy("head", "tail", "length").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1")
+    firsts = tables.stored(firsts, "first-runs")  # so that Spark can split the join at a very common run
     later = named.join(firsts, ["head", "tail", "length"]).where(at > F.col("first"))
     reach = later.groupBy(*_DOC, F.col("start").alias("place")).agg(F.max("last").alias("last"))
     so_far = Window.partitionBy(*_DOC).orderBy("place")
@@ -139,11 +145,11 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
 
 
-def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
     """``docs`` (doc_id, text) without later copies of line runs, and ``n_removed``.
 
-    Copies are compared in the order of doc_id and line.  A run of fewer than
-    ``min_words`` words stays, as do blank lines, and null and empty texts are
+    Copies are compared in the order of doc_id and line.  Blank lines stay, as
+    do runs of fewer than ``min_words`` words, and null and empty texts are
     unchanged.  Rows that repeat a document are one document and get the same
     result.  Other columns are kept as they are; a column ``n_removed`` is
     replaced.

@@ -44,5 +44,18 @@ def test_other_columns_and_repeated_rows(documents):
     assert sorted((r.doc_id, r.text, r.n_removed) for r in rows.collect()) == [(1, text, 0), (1, text, 0), (2, "more", 1)]
 
 
+def test_short_lines_go_as_well(documents):
+    texts = {1: "All rights reserved.\nfirst", 2: "second\nAll rights reserved.", 3: "Yes.\nfirst\nYes."}
+    found = {r.doc_id: r.text for r in repeated_lines.without_repeated_lines(documents(texts)).collect()}
+    assert found == {1: texts[1], 2: "second", 3: "Yes."}
+
+
+@pytest.mark.parametrize("line", ["这是一个没有空格的很长的句子", "1\t2\t3\t4\t5\t6\t7\t8\t9\t10", "x" * 200])
+def test_text_without_spaces_counts_in_full(documents, line):
+    texts = {1: f"{line}\nfour short words here", 2: f"{line}\nfour short words here too", 3: "four short words here"}
+    found = {r.doc_id: r.text for r in repeated_lines.without_repeated_lines(documents(texts), 10).collect()}
+    assert found == {1: texts[1], 2: "four short words here too", 3: texts[3]}
+
+
 def test_empty_table(documents):
     assert repeated_lines.without_repeated_lines(documents([])).count() == 0
