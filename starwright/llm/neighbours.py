@@ -4,7 +4,7 @@ A hash table projects vectors on a few random normal directions and cuts each
 projection into cells; a bucket is one cell per direction.  A query visits a
 table's buckets from the likeliest on, as a near vector's projections are
 normal around the query's own, until they hold a near vector with the wanted
-probability.  The candidates of all tables are ranked by their exact inner
+probability and enough candidates for a full answer, or none is left.  The candidates of all tables are ranked by their exact inner
 product in double precision.
 
 Largest inner product becomes nearest direction by one more component that
@@ -54,8 +54,12 @@ class HashTables:
         cells = np.clip(cells, CELLS[0], CELLS[-1]) - CELLS[0]
         return cells @ len(CELLS) ** np.arange(DIRECTIONS)[::-1]
 
-    def visited(self, table: int, unit: np.ndarray) -> np.ndarray:
-        """Per query and bucket, whether the query visits it."""
+    def visited(self, table: int, unit: np.ndarray, held: np.ndarray | None = None, least: int = 0) -> np.ndarray:
+        """Per query and bucket, whether the query visits it.
+
+        With ``held``, the number of vectors in each bucket, a query goes on
+        until it has met at least ``least`` of them.
+        """
         own = unit @ self.directions[table].T + self.offsets[table]
         centre = NEAR * (own - self.offsets[table]) + self.offsets[table]
         edges = np.array([*CELLS, CELLS[-1] + 1], dtype=float) * CELL
@@ -67,7 +71,10 @@ class HashTables:
         reached = np.cumsum(np.take_along_axis(chance, order, 1), axis=1)
         before = np.hstack([np.zeros((len(unit), 1)), reached[:, :-1]])
         out = np.zeros(chance.shape, dtype=bool)
-        np.put_along_axis(out, order, before < FOUND, 1)
+        on = before < FOUND
+        if held is not None:
+            on |= np.cumsum(held[order], axis=1) - held[order] < least
+        np.put_along_axis(out, order, on, 1)
         return out
 
 
@@ -75,6 +82,11 @@ def _matrix(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     return batch["vec_id"].to_numpy(), batch["embedding"].flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
 
 
+def _directions(queries: np.ndarray) -> np.ndarray:
+    """Queries at length 1, with 0 as the component that vectors get."""
+    return np.hstack([queries / np.linalg.norm(queries, axis=1, keepdims=True), np.zeros((len(queries), 1))])
+
+
 def best_of_block(ids, vectors, query_ids, queries, hashes, visits, longest, k) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each query's ``k`` best candidates in one block of vectors: (query place, vec_id, score)."""
     order = np.lexsort((ids, *vectors.T))
@@ -88,6 +100,11 @@ def best_of_block(ids, vectors, query_ids, queries, hashes, visits, longest, k)
     found: list[tuple[np.ndarray, np.ndarray]] = []
     for table, visit in enumerate(visits):
         bucket = hashes.buckets(table, unit)
+        held = np.bincount(bucket, weights=same, minlength=len(_GRID))
+        few = np.flatnonzero(visit.astype(np.float32) @ held.astype(np.float32) < k + 1)
+        if len(few):
+            visit = visit.copy()
+            visit[few] = hashes.visited(table, _directions(queries[few]), held, k + 1)
         for b in np.unique(bucket):
             rows, asked = np.flatnonzero(bucket == b), np.flatnonzero(visit[:, b])
             for at in range(0, len(asked), 2000):
@@ -145,7 +162,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST) -> DataFra
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             query_ids, asked = shared.value
             hashes = HashTables(width)
-            unit = np.hstack([asked / np.linalg.norm(asked, axis=1, keepdims=True), np.zeros((len(asked), 1))])
+            unit = _directions(asked)
             visits = [hashes.visited(t, unit) for t in range(TABLES)] if len(asked) else []
             held, n = [], 0
 

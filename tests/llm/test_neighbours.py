@@ -45,6 +45,15 @@ def test_recall_order_and_ties(spark):
 def test_few_rows(spark):
     df = table(spark, [(0, [1.0, 0.0], 1), (1, [3.0, 4.0], 1), (2, [0.0, 2.0], 1)])
     rows = neighbours.nearest(df, df.where("vec_id = 0")).orderBy("rank").collect()
-    assert [(r.query_id, r.rank, r.vec_id, r.score) for r in rows][:1] == [(0, 1, 1, 3.0)]
+    assert [(r.query_id, r.rank, r.vec_id, r.score) for r in rows] == [(0, 1, 1, 3.0), (0, 2, 2, 0.0)]
     none = table(spark, [(1, None, 0)])
     assert neighbours.nearest(none, none).count() == 0
+
+
+def test_one_far_longer_vector(spark):
+    """The others then share few buckets, and every query still gets a full answer."""
+    data = np.random.default_rng(5).standard_normal((300, 8)).astype(np.float32)
+    data[7] *= 10_000
+    df = table(spark, [(i, v.tolist(), 0) for i, v in enumerate(data)])
+    found = neighbours.nearest(df, df.where("vec_id % 20 = 0")).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(0, 300, 20), 20)
