@@ -1,7 +1,7 @@
 """Score documents for toxicity after undoing disguised spellings.
 
-Disguised words (digits and signs for letters, stretched letters, letters set
-apart) are read as the output of a noisy channel.  A token spans a lattice of
+Disguised words (digits and signs for letters, doubled or stretched letters,
+letters set apart) are read as the output of a noisy channel.  A token spans a lattice of
 possible spellings, and the Viterbi path through it is the likeliest one under
 a character language model that is counted over the whole corpus.  The
 restored words are then scored by a logistic model over word beginnings.
@@ -50,12 +50,16 @@ STANDS_FOR = {
     "+": "t",
     "€": "e",
 }
-SUBSTITUTED, SHORTENED, JOINED, MEANT = 1.5, 0.5, 0.2, 3.0  # costs in nats; MEANT: a sign stands for itself
+#: Costs in nats.  MEANT: a sign stands for itself; HALVED: a letter written twice is meant once, which is rarer.
+SUBSTITUTED, SHORTENED, HALVED, JOINED, MEANT = 1.5, 0.5, 3.0, 0.2, 3.0
 
 _SIGNS = re.escape("".join(STANDS_FOR))
-_DISGUISED = re.compile(rf"[{_SIGNS}][^\W\d_]|[^\W\d_][0-9@$+€]+$|([^\W\d_])\1\1")
-_SET_APART = rf"(^|\s)[\p{{L}}{_SIGNS}]([ .*_-][\p{{L}}{_SIGNS}]){{2,}}(\s|$)"
-_APART = re.compile(rf"(?<!\S)(?:[^\W\d_]|[{_SIGNS}])(?:[ .*_-](?:[^\W\d_]|[{_SIGNS}])){{2,}}(?!\S)")
+_DISGUISED = re.compile(rf"[{_SIGNS}][^\W\d_]|[^\W\d_][0-9@$+€]+(?![^\W_])|([^\W\d_])\1")
+#: Letters set apart stand between white space or punctuation; an apostrophe after or before a letter belongs to a word.
+_SET_APART = rf"(^|[^\p{{L}}\p{{N}}])[\p{{L}}{_SIGNS}]([ .*_-][\p{{L}}{_SIGNS}]){{2,}}([^\p{{L}}\p{{N}}]|$)"
+_APART = re.compile(
+    rf"(?<![^\W_])(?<![^\W_]['’])(?:[^\W\d_]|[{_SIGNS}])(?:[ .*_-](?:[^\W\d_]|[{_SIGNS}])){{2,}}(?![^\W_])(?!['’][^\W_])"
+)
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 #: Class 0 is everything between words, class 1 any letter beyond the alphabet.
@@ -109,11 +113,11 @@ class Decoder:
             return [(at + 1, "", JOINED), (at + 1, " ", 0.0)]
         steps = [(at + 1, x, SUBSTITUTED) for x in STANDS_FOR.get(c, "")]
         steps.append((at + 1, c if c.isalpha() else " ", MEANT if c in STANDS_FOR else 0.0))
-        if c.isalpha() and token[at : at + 3] == c * 3 and token[at - 1 : at] != c:
-            end = at + 3
+        if c.isalpha() and token[at : at + 2] == c * 2 and (at == 0 or token[at - 1] != c):
+            end = at + 2
             while token[end : end + 1] == c:
                 end += 1
-            steps += [(end, c, SHORTENED), (end, c + c, SHORTENED)]
+            steps += [(end, c, HALVED)] if end == at + 2 else [(end, c, SHORTENED), (end, c + c, SHORTENED)]
         return steps
 
     def decode(self, token: str, apart: bool = False) -> str:

@@ -6,9 +6,11 @@ All words and labels here are made up for the tests.
 from __future__ import annotations
 
 import random
+import re
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starwright.llm import toxicity
@@ -62,6 +64,24 @@ def test_disguises_are_undone(decoder):
     assert decoder.restored("garden") == "garden"
 
 
+@pytest.mark.parametrize("before, after", [("", "."), ("", ","), ('"', '"'), ("'", "'"), ("(", ")"), ("“", "”.")])
+def test_disguises_beside_punctuation(decoder, before, after):
+    disguised = {
+        "grumbor": ["grumb0r", "grummmbor", "gruumbbor", "g r u m b o r", "g.r.u.m.b.o.r"],
+        "snarfid": ["5narf1d", "s-n-a-r-f-i-d"],
+        "table": ["tabl3"],
+    }
+    for meant, word in [(meant, word) for meant, words in disguised.items() for word in words]:
+        text = decoder.joined(f"the {before}{word}{after} sat")
+        assert toxicity._LETTERS.findall(" ".join(map(decoder.restored, text.split()))) == ["the", meant, "sat"]
+
+
+def test_letters_set_apart_beside_punctuation_are_met(decoder):
+    reader = toxicity.Reader(toxicity.Model(np.array(decoder.costs)))
+    texts = ["you g.r.u.m.b.o.r.", 'a "g r u m b o r" sat', "g-r-u-m-b-o-r, you"]
+    assert all("grumbor" in " ".join(reader.words(pa.array([t]))[2]) for t in texts)
+
+
 def test_decoding_finds_the_cheapest_spelling(decoder):
     """Against all paths through the lattice, one by one."""
     costs, k = np.array(decoder.costs), toxicity.K
@@ -69,13 +89,14 @@ def test_decoding_finds_the_cheapest_spelling(decoder):
         signs = toxicity.STANDS_FOR
         choices = [
             [(x, toxicity.SUBSTITUTED) for x in signs[c]] + [(" ", toxicity.MEANT)] if c in signs else [(c, 0)]
-            for c in token
+            for c in re.findall("pp|.", token)
         ]
+        choices = [[("pp", 0), ("p", toxicity.HALVED)] if x == [("pp", 0)] else x for x in choices]
 
         def price(path):
             a = b = 0
             total = sum(x[1] for x in path)
-            for c in [0 if x[0] == " " else toxicity._CLASS[x[0]] for x in path] + [0]:
+            for c in [0 if x == " " else toxicity._CLASS[x] for letters, _ in path for x in letters] + [0]:
                 if c or b:
                     total += costs[(a * k + b) * k + c]
                     a, b = b, c
