@@ -28,6 +28,7 @@ BYTES_PER_STEP = 32_000_000
 WORDS_PER_TEXT = 100
 
 _SPACE_AMONG_SPACES = r"[\s\v\x1c-\x1f\x85\p{Z}] [\s\v\x1c-\x1f\x85\p{Z}]"
+_SIGN_AFTER_LETTER = r"([a-z])([.,;:!?])"
 _SAFE_CUT = re.compile(r"(?= \S)|(?<=\S)(?= )")
 
 
@@ -47,14 +48,17 @@ class Encoder:
 
     ``space_starts_word`` says how the tokenizer splits: True if a space
     belongs to the word after it (byte-level vocabularies), False if white
-    space only separates words and is dropped.
+    space only separates words and is dropped.  A special string inside a text
+    gives its special token, as the library has it.
     """
 
     def __init__(self, definition: str, space_starts_word: bool):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.space_starts_word = space_starts_word
         self.known: dict[str, bytes] = {}
         self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[:1]
@@ -107,8 +111,11 @@ class Encoder:
         return out
 
     def _encode(self, texts: pa.Array) -> list[bytes]:
+        whole = texts
         if not self.space_starts_word:
-            texts = pc.replace_substring(texts, "\n", " ")
+            # The vocabulary ignores case and never joins letters with these signs: fewer forms to remember.
+            texts = pc.ascii_lower(pc.replace_substring(texts, "\n", " "))
+            texts = pc.replace_substring_regex(texts, _SIGN_AFTER_LETTER, r"\1 \2")
         lists = pc.split_pattern(texts, " ")
         offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
         words = lists.flatten().dictionary_encode()
@@ -130,12 +137,20 @@ class Encoder:
         if self.space_starts_word:
             for i in np.flatnonzero(pc.match_substring_regex(texts, _SPACE_AMONG_SPACES).to_numpy(zero_copy_only=False)):
                 out[i] = b"".join(self._look_up(_SAFE_CUT.split(texts[int(i)].as_py())))
+        for special in self.special:  # a special string also cuts the text around it
+            for i in np.flatnonzero(pc.match_substring(texts, special, ignore_case=True).to_numpy(zero_copy_only=False)):
+                out[i] = self._ids([whole[int(i)].as_py()])[0]
         return out
 
 
+def one_thread() -> None:
+    """Keep the tokenizer to its own core: Spark already fills the others."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+
+
 def encoder(shared: Broadcast, space_starts_word: bool) -> Encoder:
     """This worker's encoder for a shared tokenizer, kept between tasks."""
     definition = shared.value
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already fills every core
+    one_thread()
     key = ("encoder", hash(definition), space_starts_word)
     return worker_memory.kept(key, lambda: Encoder(definition, space_starts_word))

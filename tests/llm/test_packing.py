@@ -16,7 +16,6 @@ ODD = ["", None, " ", "a  b   c \n \n d\t \tx", "<|endoftext|> it's 12", "word "
 
 def check(pieces, texts, window):
     tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
     docs, sequences = defaultdict(list), defaultdict(list)
     for r in pieces:
         assert r.length == len(r.ids) // 4

@@ -20,7 +20,6 @@ def test_round_trip(spark, documents):
     token_files.write_token_files(documents(texts).repartition(5), folder, PATH)
     rows = sorted(token_files.read_token_files(spark, folder).collect())
     tokenizer, start = Tokenizer.from_file(PATH), 0
-    tokenizer.encode_special_tokens = True
     assert [r.doc_id for r in rows] == sorted(texts)
     for r in rows:
         want = [*tokenizer.encode(texts[r.doc_id] or "", add_special_tokens=False).ids, 2]
