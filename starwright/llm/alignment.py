@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,11 @@ from pyspark.sql import functions as F
 from starwright.llm import tables, tokens, worker_memory
 
 #: Words remembered per worker; beyond it the memory starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 LONGEST_REMEMBERED = 64
-BYTES_PER_STEP = 8_000_000
+BYTES_PER_STEP = 4_000_000
+#: New words that go through the tokenizers at a time.
+WORDS_PER_STEP = 20_000
 #: Linked id pairs counted in a task before they are summed, and pair counts sent to the executors at a time.
 LINKS_PER_STEP = 8_000_000
 BLOCK_PAIRS = 5_000_000
@@ -86,6 +89,8 @@ class Aligner:
         ]
         if any(_SPACE in x.lstrip(_SPACE) for x in map(self.b.id_to_piece, range(self.b.get_piece_size()))):
             raise ValueError("the piece model joins words, so its texts cannot be cut at spaces")
+        self.lengths_a, self.lengths_b = (np.array(list(map(len, x))) for x in (self.bytes_a, self.bytes_b))
+        self.names = list(map(str, range(max(len(self.bytes_a), len(self.bytes_b)))))
         self.lone_space = [self.b.piece_to_id(_SPACE)]
         self.known: dict[str, int] = {}
         self._forget()
@@ -96,24 +101,24 @@ class Aligner:
         self.links: list[bytes] = []
         self.sizes = np.empty((0, 5), dtype=np.int64)  # a tokens, b tokens, groups, links, 1 if the bytes differ
 
+    @staticmethod
+    def _bytes(vocabulary: list[bytes], ids: list[list[int]]) -> bytes:
+        return b"".join(map(vocabulary.__getitem__, chain.from_iterable(ids)))
+
     def _learn(self, words: list[str]) -> None:
         """Align new words, each of which starts with a space."""
         ids_a = [x.ids for x in self.a.encode_batch_fast(words, add_special_tokens=False)]
         ids_b = [x or self.lone_space for x in self.b.encode([x[1:] for x in words], num_threads=1)]
-        equal = []
-        for i, word in enumerate(words):
-            raw = word.encode()
-            equal.append(
-                b"".join([self.bytes_a[x] for x in ids_a[i]]) == raw == b"".join([self.bytes_b[x] for x in ids_b[i]])
-            )
-            if not equal[-1]:
-                ids_a[i] = ids_b[i] = ()
+        differ = np.zeros(len(words), dtype=np.int64)
+        if not "".join(words).encode() == self._bytes(self.bytes_a, ids_a) == self._bytes(self.bytes_b, ids_b):
+            for i, word in enumerate(words):
+                if not word.encode() == self._bytes(self.bytes_a, ids_a[i : i + 1]) == self._bytes(self.bytes_b, ids_b[i : i + 1]):
+                    differ[i], ids_a[i], ids_b[i] = 1, (), ()
         n_a = np.fromiter(map(len, ids_a), np.int64, len(words))
         n_b = np.fromiter(map(len, ids_b), np.int64, len(words))
-        a = np.array([x for ids in ids_a for x in ids], dtype=np.int64)
-        b = np.array([x for ids in ids_b for x in ids], dtype=np.int64)
-        ends_a = np.cumsum([len(self.bytes_a[x]) for x in a.tolist()], dtype=np.int64)
-        ends_b = np.cumsum([len(self.bytes_b[x]) for x in b.tolist()], dtype=np.int64)
+        a = np.fromiter(chain.from_iterable(ids_a), np.int64, n_a.sum())
+        b = np.fromiter(chain.from_iterable(ids_b), np.int64, n_b.sum())
+        ends_a, ends_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
         group_a, group_b = last_of_group(ends_a, ends_b)
         # Each stretch between two neighbouring ends lies in one token of either side: a link.
         cuts = np.union1d(ends_a, ends_b)
@@ -123,7 +128,8 @@ class Aligner:
         word_ends = np.concatenate([[0], np.cumsum(n_a)])
         group_cuts = np.searchsorted(firsts_a, word_ends)
         link_cuts = np.searchsorted(cuts, np.concatenate([[0], ends_a])[word_ends], side="right")
-        names_a, names_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
+        names_a = list(map(self.names.__getitem__, a.tolist()))
+        names_b = list(map(self.names.__getitem__, b.tolist()))
         cuts_a, cuts_b = [*firsts_a.tolist(), len(a)], [*firsts_b.tolist(), len(b)]
         shown = [
             ",".join(names_a[i:j]) + "|" + ",".join(names_b[k:m])
@@ -133,8 +139,7 @@ class Aligner:
         start = len(self.groups)
         self.groups += [";".join(shown[i:j]) for i, j in zip(at_group, at_group[1:])]
         self.links += [links[i:j].tobytes() for i, j in zip(at_link, at_link[1:])]
-        differ = ~np.array(equal, dtype=bool)
-        new = np.stack([n_a, n_b, np.diff(group_cuts), np.diff(link_cuts), differ.astype(np.int64)], axis=1)
+        new = np.stack([n_a, n_b, np.diff(group_cuts), np.diff(link_cuts), differ], axis=1)
         self.sizes = np.concatenate([self.sizes, new])
         self.known.update(zip(words, range(start, start + len(words))))
 
@@ -154,8 +159,8 @@ class Aligner:
         if len(self.known) + len(wanted) > REMEMBERED_WORDS:
             self._forget()
         new = [x for x in wanted if x not in self.known]
-        if new:
-            self._learn(new)
+        for at in range(0, len(new), WORDS_PER_STEP):
+            self._learn(new[at : at + WORDS_PER_STEP])
         kind_codes = np.fromiter(map(self.known.__getitem__, kinds), np.int64, len(kinds))
         codes = kind_codes[words.indices.to_numpy()]
         empty = pc.equal(pc.binary_length(texts), 0).to_pylist()

@@ -24,7 +24,7 @@ from starwright.llm import tables, tokens, worker_memory
 
 TOKEN_LIMIT = 512
 #: Missing digests sent to every task, so that only their texts move; with more, texts are joined by shuffle.
-MOST_SENT = 500_000
+MOST_SENT = 100_000
 CACHE = "tokenizer string, digest binary, n_tokens long"
 
 
