@@ -31,7 +31,7 @@ BYTES_PER_STEP = 4_000_000
 #: New words that go through the tokenizers at a time.
 WORDS_PER_STEP = 20_000
 #: Linked id pairs counted in a task before they are summed, and pair counts sent to the executors at a time.
-LINKS_PER_STEP = 8_000_000
+LINKS_PER_STEP = 1_000_000
 BLOCK_PAIRS = 5_000_000
 
 _WORD_END = re.compile(r"(?<=\S)(?= )")
@@ -229,6 +229,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     """(pair, n, best): how many links hold an id pair; ``best`` if none of its b id has more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_memory.release()
         held, size = [], 0
 
         def summed() -> pa.RecordBatch:
@@ -278,6 +279,7 @@ def _add_counts(rows: DataFrame, shared, keep_links: bool) -> DataFrame:
     schema = rows.schema if keep_links else rows.drop("links").schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_memory.release()
         pairs, counts, best = shared.value
         for batch in batches:
             for part in _steps(batch, "links", 4 * LINKS_PER_STEP):

@@ -16,10 +16,15 @@ T = TypeVar("T")
 _kept: dict[Hashable, object] = {}
 
 
+def release() -> None:
+    """Forget what an earlier step kept."""
+    _kept.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def kept(key: Hashable, make: Callable[[], T]) -> T:
     """The object kept under ``key``; else a new one, which takes the place of any other."""
     if key not in _kept:
-        _kept.clear()
-        pa.default_memory_pool().release_unused()
+        release()
         _kept[key] = make()
     return _kept[key]
