@@ -20,6 +20,7 @@ from starwright.plans import (
     shipment_mart,
     shipper_history,
     storage,
+    teams,
 )
 from starwright.streaming import order_lines, shipper_changes
 
@@ -94,6 +95,7 @@ JOBS: dict[str, Job] = {
         "guarded_sales_star_load": deliveries.guarded_sales_star_load,
         "product_history_from_deliveries": deliveries.product_history,
         "order_fulfilment_snapshot": deliveries.order_fulfilment,
+        "manager_team_sales": teams.manager_team_sales,
 }
 
 
