@@ -22,7 +22,7 @@ from starwright.plans import (
     storage,
     teams,
 )
-from starwright.streaming import order_lines, shipper_changes
+from starwright.streaming import late_lookups, order_lines, shipper_changes
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -96,6 +96,7 @@ JOBS: dict[str, Job] = {
         "product_history_from_deliveries": deliveries.product_history,
         "order_fulfilment_snapshot": deliveries.order_fulfilment,
         "manager_team_sales": teams.manager_team_sales,
+        "late_lookup_stream": late_lookups.late_lookup_stream,
 }
 
 

@@ -351,7 +351,7 @@ def star_source_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
     """The January 1997 product report and the slice total, star against source.
 
     Writes both comparisons to the warehouse and returns the product one;
-    the number of rows not in status ``match`` is stored with it.
+    the number of rows of each not in status ``match`` is stored with them.
     """
     src = _sources(spark, source_dir)
     wh = run_warehouse(spark, "sales")
@@ -370,11 +370,12 @@ def star_source_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
         star.slice_total(st, SALES_SLICE), star.source_slice_total(_source_slice(src))
     )
     stored = wh.replace("reconcile_product_report", products)
-    wh.replace("reconcile_slice_total", totals)
+    slice_stored = wh.replace("reconcile_slice_total", totals)
     report = wh.read_snapshot(stored)
-    not_matching = report.where(F.col("status") != "match").count()
+    compared = {"product_report": report, "slice_total": wh.read_snapshot(slice_stored)}
+    not_matching = [(name, rows.where(F.col("status") != "match").count()) for name, rows in compared.items()]
     wh.replace(
         "reconcile_summary",
-        spark.createDataFrame([("product_report", not_matching)], "check string, not_matching bigint"),
+        spark.createDataFrame(not_matching, "check string, not_matching bigint"),
     )
     return report.orderBy(*linguistic_order("category_name", "product_name"))

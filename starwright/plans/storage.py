@@ -12,7 +12,7 @@ from starwright.plans import sales_mart
 from starwright.plans.parallel import run_together
 from starwright.sources import csvfiles
 from starwright.sources.operational import SourceTables, source_scan
-from starwright.sources.schemas import SHIPPER_HISTORY
+from starwright.sources.schemas import SHIPPER_DIMENSION, SHIPPER_HISTORY
 from starwright.sources.warehouse import Warehouse, conform, run_warehouse
 
 REPORT_COLUMNS = ["category_name", "product_name", "order_dollars"]
@@ -41,8 +41,8 @@ def rebuild_shipper_dimension(spark: SparkSession, source_dir: str) -> DataFrame
     src = SourceTables(spark, source_dir)
     wh = run_warehouse(spark, "rebuild")
     dim = dimensions.dim_shipper(src["shippers"])
-    rebuild_table(wh, "dim_shipper", dim)
-    return rebuild_table(wh, "dim_shipper", dim)
+    rebuild_table(wh, "dim_shipper", dim, SHIPPER_DIMENSION)
+    return rebuild_table(wh, "dim_shipper", dim, SHIPPER_DIMENSION)
 
 
 def insert_select(

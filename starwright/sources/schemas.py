@@ -123,6 +123,8 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "shipper_changes": SHIPPER_CHANGES,
 }
 
+SHIPPER_DIMENSION = _fields(("shipper_key", _L), *((f.name, f.dataType) for f in SHIPPERS.fields))
+
 # Versioned (type 2) shipper dimension.
 SHIPPER_HISTORY = _fields(
     ("shipper_key", _L),

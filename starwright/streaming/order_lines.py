@@ -5,7 +5,8 @@ once from the batch tables.  Each micro-batch of lines is joined with its
 orders (reading only the order-id range it holds) and the stored dimensions, summed to the
 fact's grain and merged into the newest fact snapshot (an upsert at the grain,
 never a second row).  Lines that miss a lookup are appended to a side table
-with their reason.  Every snapshot records the micro-batch id it includes, so
+with their reason; so are lines of a product, employee or customer that came
+after the dimensions were built.  Every snapshot records the micro-batch id it includes, so
 a micro-batch replayed after a restart is recognised and skipped: no line is
 lost or counted twice.
 """
@@ -73,6 +74,13 @@ class FactMerger:
                 meta={"batch_id": -1},
             )
 
+    def products(self) -> DataFrame:
+        """The products that lines are looked up in: new ones count once the dimension holds them."""
+        products = self.src["products"]
+        stored = self.dims["dim_product"].select("product_id")
+        complete = products.join(self.src["categories"], "category_id", "left_semi").select("product_id")
+        return products.join(complete.join(stored, "product_id", "left_anti"), "product_id", "left_anti")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         fact_snap = self.wh.snapshot(FACT)
         if batch_id <= fact_snap.meta["batch_id"]:
@@ -86,7 +94,7 @@ class FactMerger:
         side = self.wh.snapshot(UNMATCHED)
         if batch_id > side.meta["batch_id"]:
             classified = facts.classify_lines(
-                lines, orders, s["products"], s["categories"], s["employees"], s["customers"]
+                lines, orders, self.products(), s["categories"], d["dim_employee"], d["dim_customer"]
             )
             self.wh.append(UNMATCHED, facts.unmatched_lines(classified), meta={"batch_id": batch_id})
         delta = facts.fact_sales(

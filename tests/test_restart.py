@@ -6,6 +6,7 @@ import shutil
 import tempfile
 from pathlib import Path
 
+from small_source import ROWS, write_small_source
 from starwright.plans import sales_increments, sales_mart, shipper_history
 from starwright.sources.operational import SourceTables
 from starwright.sources.warehouse import Warehouse
@@ -78,3 +79,22 @@ def test_line_stream_restarts_without_loss_or_repeats(spark, small_dir):
     final = order_lines.run_stream(spark, folder, wh)
     assert rows(final) == rows(sales_mart.sales_star_load(spark, small_dir))
     assert rows(order_lines.run_stream(spark, folder, wh)) == rows(final)
+
+
+def test_lines_of_a_product_new_since_the_start_are_set_aside(spark):
+    folder, wh = write_small_source(spark, fresh_dir()), Warehouse(spark, fresh_dir())
+    order_lines.run_stream(spark, folder, wh)
+    # The made-up product 20 is entered after the start, then sold together with a known one.
+    later = fresh_dir()
+    price, line = ROWS["products"][0], ROWS["order_details"][0]
+    rows = {"products": [*ROWS["products"], (20, *price[1:])], "order_details": [(100, 20, *line[2:]), line]}
+    write_small_source(spark, later, rows)
+    for name in ("products", "order_details"):
+        Path(f"{later}/{name}.parquet").rename(f"{folder}/{name}-later.parquet")
+    Path(f"{folder}/products.parquet").rename(f"{later}/products-before.parquet")
+    Path(f"{folder}/products-later.parquet").rename(f"{folder}/products.parquet")
+    before = sum(r.quantity_ordered for r in wh.read("fact_sales").collect())
+    after = sum(r.quantity_ordered for r in order_lines.run_stream(spark, folder, wh).collect())
+    assert after - before == line[3]
+    aside = [(r.product_id, r.reason) for r in wh.read(order_lines.UNMATCHED).collect()]
+    assert sorted(aside) == [(13, "no_category"), (20, "no_product")]
