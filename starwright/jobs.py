@@ -13,7 +13,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.plans import (
+    buying_patterns,
     deliveries,
+    order_insight,
     quality,
     sales_increments,
     sales_mart,
@@ -97,6 +99,14 @@ JOBS: dict[str, Job] = {
         "order_fulfilment_snapshot": deliveries.order_fulfilment,
         "manager_team_sales": teams.manager_team_sales,
         "late_lookup_stream": late_lookups.late_lookup_stream,
+        "shipper_history_corrected": shipper_history.shipper_history_corrected,
+        "delivery_difference": order_insight.delivery_difference,
+        "order_customer_matches": order_insight.order_customer_matches,
+        "days_to_ship_quantiles": order_insight.days_to_ship_quantiles,
+        "products_bought_together": buying_patterns.products_bought_together,
+        "product_substitutions": buying_patterns.product_substitutions,
+        "distinct_buyers_any_period": buying_patterns.distinct_buyers_any_period,
+        "product_demand_forecast": buying_patterns.product_demand_forecast,
 }
 
 

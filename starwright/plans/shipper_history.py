@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starwright.operators import scd
+from starwright.operators import corrections, scd
 from starwright.operators.scd import SHIPPER_HISTORY
 from starwright.sources.operational import SourceTables
 from starwright.sources.schemas import SHIPPER_HISTORY as HISTORY_SCHEMA
@@ -237,3 +237,32 @@ def shipper_history_current_check(spark: SparkSession, source_dir: str) -> DataF
 
 def shipper_history_by_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     return apply_by_batches(_src(spark, source_dir), run_warehouse(spark, "shippers"))
+
+
+CORRECTED = "shipper_history_corrected"
+
+
+def unplaceable_changes(changes: DataFrame) -> DataFrame:
+    """Changes that no day or shipper can be given, or whose type is not allowed, with the reason."""
+    reason = (
+        F.when(~scd.change_type_ok(), "change_type")
+        .when(F.col("shipper_id").isNull(), "no_shipper_id")
+        .when(F.col("change_date").isNull(), "no_change_date")
+    )
+    return changes.withColumn("reason", reason).where("reason is not null")
+
+
+def shipper_history_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store shipper history on two time axes: valid days, and the changes known so far."""
+    src, wh = SourceTables(spark, source_dir), run_warehouse(spark, "corrected-history")
+    changes = src["shipper_changes"]
+    wh.replace("shipper_changes_unplaceable", unplaceable_changes(changes))
+    columns = ["shipper_id", "company_name", "phone"]
+    placed = changes.where(scd.change_type_ok()).dropna(subset=["shipper_id", "change_date"])
+    images = (
+        src["shippers"]
+        .select(*columns, F.lit(SEED_DATE).alias("valid_from"), F.lit(None).cast("bigint").alias("known_from"))
+        .union(placed.select(*columns, "change_date", "change_seq"))
+    )
+    wh.replace(CORRECTED, corrections.corrected_history(images, "shipper_id", columns[1:]))
+    return wh.read(CORRECTED)

@@ -48,6 +48,8 @@ SPARK_TO_DUCKDB = {
 def duckdb_type(spark_type: str) -> str:
     if spark_type.startswith("decimal"):
         return spark_type.upper().replace(" ", "")
+    if spark_type.startswith("array<"):
+        return duckdb_type(spark_type[6:-1]) + "[]"
     return SPARK_TO_DUCKDB.get(spark_type, spark_type)
 
 
@@ -61,6 +63,8 @@ def norm(v):
         return ("bool", v)
     if isinstance(v, int):
         return ("num", v)
+    if isinstance(v, list):
+        return tuple(norm(x) for x in v)
     if isinstance(v, dt.datetime):
         return ("date", v.date().isoformat())
     if isinstance(v, dt.date):
