@@ -4,7 +4,8 @@ A hash table projects vectors on a few random normal directions and cuts each
 projection into cells; a bucket is one cell per direction.  A query visits a
 table's buckets from the likeliest on, as a near vector's projections are
 normal around the query's own, until they hold a near vector with the wanted
-probability and enough candidates for a full answer, or none is left.  The candidates of all tables are ranked by their exact inner
+probability and enough candidates for a full answer, or none is left.  The
+candidates of all tables are merged and then ranked by their exact inner
 product in double precision.
 
 Largest inner product becomes nearest direction by one more component that
@@ -32,10 +33,12 @@ DIRECTIONS = 3
 CELL = 1.0
 CELLS = range(-4, 4)
 #: Cosine of a near vector that the visiting order assumes, and the wanted probability per table.
-NEAR, FOUND = 0.35, 0.85
+NEAR, FOUND = 0.35, 0.75
 #: Queries sent to the executors at a time, and vectors that a task indexes at a time.
 BLOCK_QUERIES = 20_000
 BLOCK_VECTORS = 50_000
+#: Inner products that a task holds at a time.
+SCORES_PER_STEP = 4_000_000
 
 _GRID = np.array(list(product(range(len(CELLS)), repeat=DIRECTIONS)))
 
@@ -87,6 +90,27 @@ def _directions(queries: np.ndarray) -> np.ndarray:
     return np.hstack([queries / np.linalg.norm(queries, axis=1, keepdims=True), np.zeros((len(queries), 1))])
 
 
+def pair_scores(queries: np.ndarray, vectors: np.ndarray, q: np.ndarray, r: np.ndarray) -> np.ndarray:
+    """Inner products of single pairs."""
+    steps = range(0, len(q), 100_000)
+    return np.concatenate([(queries[q[i : i + 100_000]] * vectors[r[i : i + 100_000]]).sum(1) for i in steps])
+
+
+def candidate_scores(queries: np.ndarray, vectors: np.ndarray, buckets: list, visits: list) -> np.ndarray:
+    """Inner product of each query and each of its candidates from any table, computed once; others are -inf."""
+    scores = np.full((len(queries), len(vectors)), -np.inf)
+    order = np.argsort(buckets[0], kind="stable")
+    kinds, starts = np.unique(buckets[0][order], return_index=True)
+    for bucket, rows in zip(kinds, np.split(order, starts[1:])):
+        asked = np.flatnonzero(visits[0][:, bucket])
+        scores[np.ix_(asked, rows)] = queries[asked] @ vectors[rows].T
+    for bucket, visit in zip(buckets[1:], visits[1:]):
+        q, r = np.nonzero(visit[:, bucket] & (scores == -np.inf))
+        if len(q):
+            scores[q, r] = pair_scores(queries, vectors, q, r)
+    return scores
+
+
 def best_of_block(ids, vectors, query_ids, queries, hashes, visits, longest, k) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each query's ``k`` best candidates in one block of vectors: (query place, vec_id, score)."""
     order = np.lexsort((ids, *vectors.T))
@@ -97,30 +121,27 @@ def best_of_block(ids, vectors, query_ids, queries, hashes, visits, longest, k)
     vectors = vectors[first]
     scaled = vectors / longest
     unit = np.hstack([scaled, np.sqrt(np.maximum(0, 1 - (scaled**2).sum(1, keepdims=True)))])
-    found: list[tuple[np.ndarray, np.ndarray]] = []
-    for table, visit in enumerate(visits):
-        bucket = hashes.buckets(table, unit)
+    buckets = [hashes.buckets(table, unit) for table in range(TABLES)]
+    for table, bucket in enumerate(buckets):
         held = np.bincount(bucket, weights=same, minlength=len(_GRID))
-        few = np.flatnonzero(visit.astype(np.float32) @ held.astype(np.float32) < k + 1)
+        few = np.flatnonzero(visits[table].astype(np.float32) @ held.astype(np.float32) < k + 1)
         if len(few):
-            visit = visit.copy()
-            visit[few] = hashes.visited(table, _directions(queries[few]), held, k + 1)
-        for b in np.unique(bucket):
-            rows, asked = np.flatnonzero(bucket == b), np.flatnonzero(visit[:, b])
-            for at in range(0, len(asked), 2000):
-                part = asked[at : at + 2000]
-                scores = queries[part] @ vectors[rows].T
-                if len(rows) > k + 1:  # one more, as the query itself may be among them
-                    least = np.partition(scores, -k - 1, axis=1)[:, -k - 1, None] - 1e-9
-                    q, r = np.nonzero(scores >= least)
-                else:
-                    q, r = (x.ravel() for x in np.indices(scores.shape))
-                found.append((part[q], rows[r]))
-    if not found:
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-    pairs = np.unique(np.concatenate([q * len(vectors) + r for q, r in found]))
-    q, r = pairs // len(vectors), pairs % len(vectors)
-    score = np.concatenate([(queries[q[i : i + 100_000]] * vectors[r[i : i + 100_000]]).sum(1) for i in range(0, len(q), 100_000)])
+            visits = [v.copy() if t == table else v for t, v in enumerate(visits)]
+            visits[table][few] = hashes.visited(table, _directions(queries[few]), held, k + 1)
+    found = [(np.zeros(0, int), np.zeros(0, int))]
+    step = max(1, SCORES_PER_STEP // len(vectors))
+    for at in range(0, len(queries), step):
+        scores = candidate_scores(queries[at : at + step], vectors, buckets, [v[at : at + step] for v in visits])
+        if len(vectors) > k + 1:  # one more, as the query itself may be among them
+            least = np.partition(scores, -k - 1, axis=1)[:, -k - 1, None]
+            q, r = np.nonzero((scores >= least - 1e-9 * np.abs(least)) & (scores > -np.inf))
+        else:
+            q, r = np.nonzero(scores > -np.inf)
+        found.append((at + q, r))
+    q, r = (np.concatenate(x) for x in zip(*found))
+    if not len(q):
+        return q, r, np.zeros(0)
+    score = pair_scores(queries, vectors, q, r)
     n = np.minimum(same[r], k + 1)  # of equal vectors, the smallest ids are enough
     place = np.repeat(first[r] - (np.cumsum(n) - n), n) + np.arange(n.sum())
     q, score, vec = np.repeat(q, n), np.repeat(score, n), ids[place]
@@ -182,6 +203,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST) -> DataFra
                 yield answer()
 
         part = vectors.mapInArrow(run, schema)
+        if blocks > 1:  # the executors need one block of queries at a time
+            part = tables.stored(part, "neighbours")
+            shared.destroy()
         found = part if found is None else found.union(part)
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
