@@ -6,8 +6,10 @@ The three languages here are made up for the tests.
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from starwright.llm import languages
@@ -37,15 +39,40 @@ def test_held_out_texts(spark, documents):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
-def test_filter_contains_every_member():
-    """A Bloom filter has false positives but no false negatives."""
-    found, owner = languages.grams(["karo lomi", "", None, "a"])
-    assert set(owner.tolist()) == {0}
-    masks = np.zeros(1 << 16, dtype=np.uint64)
-    for slot in languages.slots(found, 16):
-        masks[slot] |= np.uint64(1)
-    shares = languages.LanguageFilter(["aa"], masks).shares(["karo", "lomi", "xyzw"])
-    assert shares[0, 0] == shares[1, 0] == 1 and shares[2, 0] == 0
+@pytest.mark.parametrize("largest", [23, 15])
+def test_language_sets_equal_plain_sets(spark, monkeypatch, largest):
+    """A hundred languages with one short text each, in one filter and in many parts."""
+    monkeypatch.setattr(languages, "LARGEST", largest)
+    monkeypatch.setattr(languages, "SLOTS_PER_GRAM", 64)  # so that false positives are rare
+    rng = random.Random(2)
+    letters = "abcdefghijklmnopqrstuvwxyzäöüß"
+    texts = [" ".join("".join(rng.choices(letters, k=5)) for _ in range(6)) + " und" for _ in range(100)]
+    names = [f"l{i:02}" for i in range(100)]
+    rows = spark.createDataFrame(list(zip(range(100), texts, names)), "doc_id long, text string, lang string")
+    model = languages.learn(rows)
+    assert model.languages == names and (model.parts > 1) == (largest == 15)
+
+    own = [set(languages.grams([t])[0].tolist()) for t in texts]
+    every = np.array(sorted(set().union(*own)), dtype=np.uint64)
+    found = {}
+    for part in range(model.parts):
+        mine = every[every.view(np.int64) % model.parts == part]
+        for gram, mask in zip(mine.tolist(), languages.look_up(mine, model.part(part)).tolist()):
+            found[gram] = {i for i in range(100) if mask[i // 64] >> (i % 64) & 1}
+    expected = {g: {i for i, grams in enumerate(own) if g in grams} for g in every.tolist()}
+    assert all(found[g] >= expected[g] for g in expected)
+    assert sum(found[g] != expected[g] for g in expected) < 0.02 * len(expected)
+    predicted = {r.doc_id: r.lang_pred for r in languages.identify(rows, model).collect()}
+    assert predicted == dict(enumerate(names))
+
+
+def test_registered_columns(spark, documents, tmp_path):
+    documents(["made up words", None, "12"]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = languages.identified_documents(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [r.asDict() for r in rows] == [
+        {"doc_id": i, "held_out": zlib.crc32(str(i).encode()) % 4 == 2, "lang_pred": lang, "score": score}
+        for i, (lang, score) in enumerate([("en", 1.0), ("und", 0.0), ("und", 0.0)])
+    ]
 
 
 def test_nothing_to_learn_from(documents):
