@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -10,6 +12,9 @@ from pyspark.sql import types as T
 from starwright.sources.schemas import SOURCE_SCHEMAS
 
 
+FOOTERS_AT_A_TIME = 16
+
+
 class SchemaMismatchError(ValueError):
     """A stored table does not carry the columns and types it was declared with."""
 
@@ -66,8 +71,21 @@ def verify_schema(stored: T.StructType, declared: T.StructType, what: str) -> No
 def scan_with_schema(
     spark: SparkSession, path: str, schema: T.StructType, what: str | None = None
 ) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema`` after checking the stored footer schema."""
-    verify_schema(spark.read.parquet(path).schema, schema, what or path)
+    """Read Parquet at ``path`` with ``schema`` after checking every file's stored schema.
+
+    Only footers are read, several at a time.
+    """
+    stored = spark.read.parquet(path)
+    files = [unquote(f) for f in stored.inputFiles()]
+
+    def verify(file: str) -> None:
+        verify_schema(spark.read.option("basePath", path).parquet(file).schema, schema, f"{what or path} ({file})")
+
+    if len(files) > 1:
+        with ThreadPoolExecutor(FOOTERS_AT_A_TIME) as pool:
+            list(pool.map(verify, files))
+    else:
+        verify_schema(stored.schema, schema, what or path)
     return spark.read.schema(schema).parquet(path)
 
 

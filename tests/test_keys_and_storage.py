@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -85,6 +86,24 @@ def test_source_scan_rejects_a_schema_mismatch(spark):
         source_scan(spark, folder, "products")
 
 
+@pytest.mark.parametrize("lacking", [0, 1])
+def test_one_file_without_a_column_fails_the_scan(spark, small_dir, lacking):
+    folder = fresh_dir()
+    lines = spark.read.parquet(f"{small_dir}/order_details.parquet").limit(10).coalesce(1)
+    for i in range(2):
+        part = lines.drop("quantity") if i == lacking else lines
+        part.write.parquet(f"{folder}/part {i}")
+        next(Path(f"{folder}/part {i}").glob("*.parquet")).rename(f"{folder}/{i} lines.parquet")
+    table = Path(f"{folder}/order_details.parquet")
+    table.mkdir()
+    for i in range(2):
+        Path(f"{folder}/{i} lines.parquet").rename(table / f"{i} lines.parquet")
+    with pytest.raises(SchemaMismatchError, match=f"{lacking} lines.*missing column quantity"):
+        source_scan(spark, folder, "order_details")
+    (table / f"{lacking} lines.parquet").rename(f"{folder}/{lacking} lines.parquet")
+    assert source_scan(spark, folder, "order_details").count() == 10
+
+
 def test_csv_round_trip_keeps_text(spark):
     # Made-up names with commas, quotes, line breaks, accents and spaces.
     rows = [
