@@ -243,9 +243,16 @@ def find_passages(
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, unchanged."""
-    hit = find_passages(docs, benchmark).where(F.size("spans") > 0).select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    """The documents that hold no benchmark passage, unchanged.
+
+    Rows are told apart by doc_id and text, so each is judged by its own text
+    even where its doc_id is null or shared.  Null and empty texts stay, and an
+    empty benchmark keeps every row.
+    """
+    key = F.xxhash64("doc_id", "text")
+    found = find_passages(docs.select(key.alias("doc_id"), "text"), benchmark)
+    hit = found.where(F.size("spans") > 0).select(F.col("doc_id").alias("hit")).distinct()
+    return docs.join(hit, key == F.col("hit"), "left_anti").select(docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -98,11 +98,11 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every page as the archive gives it back: payload size and digest, record type, page referred to."""
     folder = tables.shared_folder(spark, "web-archive")
     write_archive(tables.read(spark, source_dir, "pages"), folder)
-    field = lambda pattern: F.regexp_extract("header", pattern, 1)
+    field = lambda pattern: F.regexp_extract("header", pattern, 1)
     return read_archive(spark, folder).select(
         "page_id",
         F.length("payload").cast("long").alias("payload_bytes"),
         base32_sha1(F.col("payload")).alias("payload_digest"),
         field(r"WARC-Type: (\w+)").alias("record_type"),
-        F.expr("try_cast(regexp_extract(header, 'WARC-Refers-To: <urn:x-page:(-?[0-9]+)>', 1) as long)").alias("refers_to"),
+        field("\r\nWARC-Refers-To: <urn:x-page:(-?[0-9]+)>").try_cast("long").alias("refers_to"),
     )

@@ -67,6 +67,13 @@ def test_filter_keeps_clean_documents_and_columns(spark, documents):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3]
 
 
+def test_filter_judges_rows_without_or_with_a_shared_id(spark, documents):
+    table = spark.createDataFrame([(1, "one two three")], "item_id long, text string")
+    docs = documents({None: "one two three", 4: "one two three"}).union(documents({None: "clean", 4: "clean as well"}))
+    kept = contamination.without_passages(docs, table)
+    assert sorted(r.text for r in kept.collect()) == ["clean", "clean as well"]
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert contamination.find_passages(documents([]), none).count() == 0

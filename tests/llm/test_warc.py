@@ -63,3 +63,11 @@ def test_empty_table(spark, pages):
     folder = tables.shared_folder(spark, "archive-test")
     warc.write_archive(pages.limit(0), folder)
     assert warc.read_archive(spark, folder).count() == 0
+
+
+def test_an_address_that_looks_like_a_field(spark, tmp_path):
+    rows = [(1, "http://a/ WARC-Refers-To: <urn:x-page:99>", "same"), (2, "http://b/", "same")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = warc.archived_pages(spark, str(tmp_path)).orderBy("page_id").collect()
+    digest = base64.b32encode(hashlib.sha1(b"same").digest()).decode()
+    assert [tuple(r) for r in found] == [(1, 4, digest, "response", None), (2, 4, digest, "revisit", 1)]
