@@ -1,25 +1,35 @@
-"""Delete later copies of repeated line runs, found with a suffix order over line ids.
+"""Delete later copies of repeated line runs, found with a suffix array over line ids.
 
-Every line gets an id, and a document is a sequence of ids.  Prefix doubling
-ranks the runs of 1, 2, 4, ... lines that start at each line: the rank of a run
-is the place of its halves' ranks in a global sort.  Two overlapping ranks
-then name a run of any length.
+Every line gets an id, and a document is a sequence of ids.  Lines that occur
+once cannot be part of a repeated run: they drop out at once and end the
+suffixes before them.  Prefix doubling then orders the suffixes by their first
+1, 2, 4, ... lines, each order from the one before, until no run of that many
+lines repeats.
+
+Neighbours in the last order share the longest runs.  The length of what they
+share follows from the stored orders: the last order in which both stand at one
+place gives a power of two, and the rest is read in the same way where that run
+ends.  The longer of a suffix's two common prefixes is the longest run from its
+first line on that stands elsewhere too; such runs that no earlier start covers
+are the maximal repeated runs of a document.
 
 Every repeated run counts, a single short line too, unless the caller asks for
-runs of at least ``min_words`` words.  The suffixes
-that share such a beginning are one longest-common-prefix interval of the
-suffix order; its first run stays and the others go.  It is enough to compare
-the shortest runs of that many words from each line on and up to each line:
-together they cover every longer repeated run and nothing else.  Without a
-minimum these are the single lines, as each line of a repeated run repeats.
-
-Lines that occur once cannot be part of a repeated run and drop out at the
-first round.  A very common line is one key of a grouped count and of a join
-that Spark can split; it is never collected.
+runs of at least ``min_words`` words.  The suffixes that share such a beginning
+are one longest-common-prefix interval; its first run stays and the others go.
+It is enough to compare the shortest runs of that many words from each line on
+and up to each line: together they cover every longer repeated run and nothing
+else.  Without a minimum these are the single lines, as each line of a repeated
+run repeats.
+
+A very common line is one key of a grouped count and of a join that Spark can
+split; it is never collected.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,39 +65,110 @@ def _line_table(docs: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def _ranks(runs: DataFrame, first: str, second: str, name: str) -> DataFrame:
-    """Rank the pairs that occur more than once, in sorted order."""
+def _in_order(groups: DataFrame, first: str, second: str, name: str) -> DataFrame:
+    """Number the pairs in sorted order; the numbers of one partition have no gaps."""
     return tables.stored(
-        runs.where(F.col(second).isNotNull())
-        .groupBy(first, second)
-        .count()
-        .where("count > 1")
-        .repartitionByRange(first, second)
+        groups.repartitionByRange(first, second)
         .sortWithinPartitions(first, second)
-        .select(first, second, F.monotonically_increasing_id().alias(name)),
-        "run-ranks",
+        .withColumn(name, F.monotonically_increasing_id()),
+        "line-order",
     )
 
 
-def _suffix_ranks(lines: DataFrame, levels: int) -> DataFrame:
-    """The lines that repeat, with the ranks r0, r1, ... of the runs of 1, 2, 4, ... lines from each on."""
-    ranked = lines.join(_ranks(lines, "id_a", "id_b", "r0"), ["id_a", "id_b"]).drop("id_a", "id_b")
-    for k in range(1, levels):
-        half = 1 << (k - 1)
-        in_order = Window.partitionBy(*_DOC).orderBy("place")
-        follows = F.lead("place", half).over(in_order) == F.col("place") + half
-        runs = tables.stored(
-            ranked.withColumn("next", F.when(follows, F.lead(f"r{k - 1}", half).over(in_order))), "line-runs"
-        )
-        ranked = runs.join(_ranks(runs, f"r{k - 1}", "next", f"r{k}"), [f"r{k - 1}", "next"], "left").drop("next")
-    return ranked
+def _suffix_order(lines: DataFrame) -> tuple[DataFrame, int]:
+    """The lines that repeat, with their suffixes' places s0, s1, ... in the orders by 1, 2, 4, ... lines.
+
+    ``left`` counts the lines from each on until one that occurs once, or the
+    document's end.  Also returns the number of orders.  In the last one only
+    equal suffixes share a place.
+    """
+    repeated = lines.groupBy("id_a", "id_b").count().where("count > 1").drop("count")
+    in_order = Window.partitionBy(*_DOC).orderBy("place")
+    ordered = (
+        lines.join(_in_order(repeated, "id_a", "id_b", "s0"), ["id_a", "id_b"])
+        .drop("id_a", "id_b")
+        .withColumn("stretch", F.col("place") - F.row_number().over(in_order))
+        .withColumn("left", F.max("place").over(Window.partitionBy(*_DOC, "stretch")) - F.col("place") + 1)
+        .drop("stretch")
+    )
+    for k in count(1):
+        half, last = 1 << (k - 1), f"s{k - 1}"
+        after = F.when(F.col("left") > half, F.lead(last, half).over(in_order)).otherwise(-1)  # an ended suffix is first
+        runs = tables.stored(ordered.withColumn("after", after), "line-runs")
+        groups = _in_order(runs.groupBy(last, "after").agg(F.count("*").alias("copies")), last, "after", f"s{k}")
+        ordered = runs.join(groups.drop("copies"), [last, "after"]).drop("after")
+        if groups.where("after >= 0 and copies > 1").isEmpty():
+            return tables.stored(ordered, "suffix-order"), k + 1
+
+
+def _common_prefixes(ordered: DataFrame, levels: int) -> DataFrame:
+    """(suffix, before, shared): how many lines each different suffix shares with the one before it in the order."""
+    at = F.struct(*_DOC, "place", "left", *[f"s{k}" for k in range(levels)])
+    suffix = f"s{levels - 1}"
+    # The upper bits of a place in the order are the number of its sorted partition.
+    suffixes = tables.stored(
+        ordered.groupBy(F.col(suffix).alias("suffix")).agg(F.min(at).alias("a")).withColumn("part", F.shiftright("suffix", 33)),
+        "suffixes",
+    )
+    ends = suffixes.groupBy("part").agg(F.max_by("a", "suffix").alias("end"))  # one row per partition
+    ends = ends.select("part", F.lag("end").over(Window.orderBy("part")).alias("end"))
+    before = F.lag("a").over(Window.partitionBy("part").orderBy("suffix"))
+    pairs = (
+        suffixes.withColumn("b", before)
+        .join(ends, "part")
+        .withColumn("b", F.coalesce("b", "end"))
+        .where("b is not null")
+        .select("suffix", F.col(f"b.{suffix}").alias("before"), "a", "b", F.lit(0).cast("long").alias("so_far"))
+    )
+    settled = []
+    while True:
+        equal = sum((F.col(f"a.s{k}") == F.col(f"b.s{k}")).cast("int") for k in range(levels))
+        step = F.when(equal > 0, F.least(F.expr("shiftleft(1L, equal - 1)"), "a.left", "b.left")).otherwise(0)
+        pairs = tables.stored(pairs.withColumn("equal", equal).withColumn("step", step), "suffix-pairs")
+        goes_on = (F.col("equal") > 1) & (F.least("a.left", "b.left") > F.col("step"))
+        settled.append(pairs.where(~goes_on).select("suffix", "before", (F.col("so_far") + F.col("step")).alias("shared")))
+        pairs = pairs.where(goes_on)
+        if pairs.isEmpty():
+            return reduce(DataFrame.union, settled)
+        for side in ("a", "b"):
+            there = ordered.select(at.alias("there"))
+            same = [F.col(f"there.{c}").eqNullSafe(F.col(f"{side}.{c}")) for c in _DOC]
+            pairs = (
+                pairs.join(there, [*same, F.col("there.place") == F.col(f"{side}.place") + F.col("step")])
+                .withColumn(side, F.col("there"))
+                .drop("there")
+            )
+        pairs = pairs.select("suffix", "before", "a", "b", (F.col("so_far") + F.col("step")).alias("so_far"))
+
+
+def _maximal_runs(ordered: DataFrame, levels: int) -> DataFrame:
+    """(doc_id, text_hash, start, n_lines): runs that stand elsewhere too and would not with a line more on either side."""
+    suffix = f"s{levels - 1}"
+    common = _common_prefixes(ordered, levels)
+    whole = ordered.groupBy(F.col(suffix).alias("suffix")).agg(F.count("*").alias("copies"), F.max("left").alias("shared"))
+    longest = (
+        common.select("suffix", "shared")
+        .union(common.select("before", "shared"))
+        .union(whole.where("copies > 1").select("suffix", "shared"))
+        .groupBy(F.col("suffix").alias(suffix))
+        .agg(F.max("shared").alias("n_lines"))
+    )
+    end = F.col("place") + F.col("n_lines")
+    end_before = F.lag(end).over(Window.partitionBy(*_DOC).orderBy("place"))
+    return (
+        ordered.join(tables.stored(longest, "longest-runs"), suffix)
+        .withColumn("new", F.coalesce(end > end_before, F.lit(True)))
+        .where("new")
+        .select(*_DOC, F.col("n").alias("start"), "n_lines")
+    )
 
 
 def _shortest_runs(ranked: DataFrame, levels: int, min_words: int) -> DataFrame:
     """The shortest runs of ``min_words`` words from each line on and up to each line, with their names."""
     in_order = Window.partitionBy(*_DOC).orderBy("place")
-    ends = {f"e{k}": F.lag(f"r{k}", (1 << k) - 1).over(in_order) for k in range(levels)}  # ranks of runs up to a line
-    ranked = ranked.withColumns(ends).withColumn("before", F.col("through") - F.col("words"))
+    whole = {f"r{k}": F.when(F.col("left") >= 1 << k, F.col(f"s{k}")) for k in range(levels)}  # ranks of runs from a line on
+    ends = {f"e{k}": F.lag(f"r{k}", (1 << k) - 1).over(in_order) for k in range(levels)}  # and of runs up to it
+    ranked = ranked.withColumns(whole).withColumns(ends).withColumn("before", F.col("through") - F.col("words"))
     onward = Window.partitionBy(*_DOC).orderBy("before").rangeBetween(0, min_words - 1)
     back = Window.partitionBy(*_DOC).orderBy("through").rangeBetween(1 - min_words, 0)
 
@@ -120,11 +201,10 @@ def _shortest_runs(ranked: DataFrame, levels: int, min_words: int) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
-    """(doc_id, text_hash, gone): per document, the sorted numbers of the lines to delete."""
-    levels = max(1, min_words.bit_length())
-    lines = tables.stored(_line_table(docs, min_words), "lines")
-    ranked = tables.stored(_suffix_ranks(lines, levels), "suffix-ranks")
-    runs = tables.stored(_shortest_runs(ranked, levels, min_words), "repeated-runs")
+    """(doc_id, text_hash, gone, runs): per document, the sorted numbers of the lines to delete and its maximal repeated runs."""
+    ranked, levels = _suffix_order(tables.stored(_line_table(docs, min_words), "lines"))
+    maximal = _maximal_runs(ranked, levels)
+    runs = tables.stored(_shortest_runs(ranked, min(levels, max(1, min_words.bit_length())), min_words), "repeated-runs")
     name = ["head", "tail", (F.col("last") - F.col("start")).alias("length")]
     at = F.struct(*_DOC, "start")
     named = runs.select(*_DOC, "start", "last", *name)
@@ -134,33 +214,45 @@ def repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
     reach = later.groupBy(*_DOC, F.col("start").alias("place")).agg(F.max("last").alias("last"))
     so_far = Window.partitionBy(*_DOC).orderBy("place")
     same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in [*_DOC, "place"]]
-    return (
+    gone = (
         ranked.alias("a")
         .join(reach.alias("b"), same, "left")
         .select("a.doc_id", "a.text_hash", "a.place", "a.n", "b.last")
         .withColumn("reached", F.max("last").over(so_far))
         .where("reached >= place")
+    )
+    run = F.struct("start", "n_lines")
+    return (
+        gone.select(*_DOC, "n", F.lit(None).alias("run"))
+        .union(maximal.select(*_DOC, F.lit(None), run))
         .groupBy(*_DOC)
-        .agg(F.array_sort(F.collect_list("n")).alias("gone"))
+        .agg(F.array_sort(F.collect_list("n")).alias("gone"), F.array_sort(F.collect_list("run")).alias("runs"))
     )
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
-    """``docs`` (doc_id, text) without later copies of line runs, and ``n_removed``.
+    """``docs`` (doc_id, text) without later copies of line runs, ``n_removed`` and ``repeated_runs``.
+
+    ``repeated_runs`` lists the maximal runs of a text, as it was, that stand
+    elsewhere in the corpus too: the number of the first line, from 0, and how
+    many lines that are not blank.  They may overlap.
 
     Copies are compared in the order of doc_id and line.  Blank lines stay, as
     do runs of fewer than ``min_words`` words, and null and empty texts are
     unchanged.  Rows that repeat a document are one document and get the same
-    result.  Other columns are kept as they are; a column ``n_removed`` is
-    replaced.
+    result.  Other columns are kept as they are; columns ``n_removed`` and
+    ``repeated_runs`` are replaced.
     """
-    others = [c for c in docs.columns if c != "n_removed"]
-    gone, lines = ("_".join([*docs.columns, x]) for x in ("gone", "lines"))  # names that no column has
+    others = [c for c in docs.columns if c not in ("n_removed", "repeated_runs")]
+    gone, runs, lines = ("_".join([*docs.columns, x]) for x in ("gone", "runs", "lines"))  # names that no column has
     found = repeated_lines(docs, min_words).select(
-        F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), F.col("gone").alias(gone)
+        F.col("doc_id").alias("id"),
+        F.col("text_hash").alias("hash"),
+        F.when(F.size("gone") > 0, F.col("gone")).alias(gone),
+        F.col("runs").alias(runs),
     )
     same = F.col("d.doc_id").eqNullSafe(F.col("g.id")) & (F.xxhash64("d.text") == F.col("g.hash"))
-    joined = docs.alias("d").join(found.alias("g"), same, "left").select("d.*", gone)
+    joined = docs.alias("d").join(found.alias("g"), same, "left").select("d.*", gone, runs)
     kept = F.expr(
         f"""array_join(flatten(transform(sequence(0, size(`{gone}`)), i ->
                slice(`{lines}`, if(i = 0, 0, `{gone}`[i - 1] + 1) + 1,
@@ -169,12 +261,19 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
     return (
         joined.withColumn(lines, F.when(F.col(gone).isNotNull(), F.split("text", "\n")))
         .withColumn("text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(kept))
-        .withColumn("n_removed", F.coalesce(F.size(gone), F.lit(0)))
-        .select(*others, "n_removed")
+        .withColumn("n_removed", F.coalesce(F.array_size(gone), F.lit(0)))
+        .withColumn("repeated_runs", F.coalesce(runs, F.array()))
+        .select(*others, "n_removed", "repeated_runs")
     )
 
 
 def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's text without repeated line runs, and how many lines went."""
+    """Every document's text without repeated line runs, how many lines went, and its maximal repeated runs in numbers."""
     docs = tables.read(spark, source_dir, "documents").select("doc_id", "text")
-    return without_repeated_lines(docs)
+    return without_repeated_lines(docs).select(
+        "doc_id",
+        "text",
+        "n_removed",
+        F.size("repeated_runs").alias("n_runs"),
+        F.coalesce(F.array_max("repeated_runs.n_lines"), F.lit(0)).alias("longest_run"),
+    )

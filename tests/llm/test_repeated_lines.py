@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -25,6 +26,26 @@ def direct(texts, min_words):
     }
 
 
+def direct_runs(texts):
+    """Every run of lines that stands elsewhere too, but not with one more line on either side."""
+    docs = {i: [(n, x) for n, x in enumerate((t or "").split("\n")) if x.strip(" ")] for i, t in texts.items()}
+    spans = [(i, a, b) for i, lines in docs.items() for a in range(len(lines)) for b in range(a + 1, len(lines) + 1)]
+    copies = Counter(tuple(x for _, x in docs[i][a:b]) for i, a, b in spans)
+    repeated = {(i, a, b) for i, a, b in spans if copies[tuple(x for _, x in docs[i][a:b])] > 1}
+    return {(i, docs[i][a][0], b - a) for i, a, b in repeated if not {(i, a - 1, b), (i, a, b + 1)} & repeated}
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_maximal_runs_match_direct_search(documents, seed):
+    rng = random.Random(seed)
+    lines = [*"abcdefgh"[: 2 + 2 * seed], "", " "]
+    texts = {i: "\n".join(rng.choices(lines, k=rng.randint(1, 20))) for i in range(30)}
+    long = "\n".join(str(n % 50) for n in range(70))
+    texts |= {50: None, 51: "", 52: long, 53: f"new\n{long}\nx", 54: "a\n" * 37, 55: texts[4], 56: "only here"}
+    found = repeated_lines.without_repeated_lines(documents(texts)).collect()
+    assert {(r.doc_id, x.start, x.n_lines) for r in found for x in r.repeated_runs} == direct_runs(texts)
+
+
 @pytest.mark.parametrize("min_words", [1, 4, 10])
 def test_matches_direct_search(documents, min_words):
     rng = random.Random(8)
@@ -40,7 +61,7 @@ def test_other_columns_and_repeated_rows(documents):
     docs = documents({1: text, 2: text + "\nmore"})
     docs = docs.union(docs.where("doc_id = 1")).withColumnRenamed("lang", "gone")
     rows = repeated_lines.without_repeated_lines(docs)
-    assert rows.columns == ["doc_id", "text", "gone", "source", "n_chars", "n_removed"]
+    assert rows.columns == ["doc_id", "text", "gone", "source", "n_chars", "n_removed", "repeated_runs"]
     assert sorted((r.doc_id, r.text, r.n_removed) for r in rows.collect()) == [(1, text, 0), (1, text, 0), (2, "more", 1)]
 
 
