@@ -78,27 +78,33 @@ def _in_order(groups: DataFrame, first: str, second: str, name: str) -> DataFram
 def _suffix_order(lines: DataFrame) -> tuple[DataFrame, int]:
     """The lines that repeat, with their suffixes' places s0, s1, ... in the orders by 1, 2, 4, ... lines.
 
-    ``left`` counts the lines from each on until one that occurs once, or the
-    document's end.  Also returns the number of orders.  In the last one only
-    equal suffixes share a place.
+    Lines that occur once cut a document into stretches; ``since`` counts the
+    lines of the stretch before each line and ``left`` those from it on.  Also
+    returns the number of orders.  In the last one only equal suffixes share a
+    place.
     """
     repeated = lines.groupBy("id_a", "id_b").count().where("count > 1").drop("count")
     in_order = Window.partitionBy(*_DOC).orderBy("place")
+    stretch = Window.partitionBy(*_DOC, "stretch")
     ordered = (
         lines.join(_in_order(repeated, "id_a", "id_b", "s0"), ["id_a", "id_b"])
         .drop("id_a", "id_b")
         .withColumn("stretch", F.col("place") - F.row_number().over(in_order))
-        .withColumn("left", F.max("place").over(Window.partitionBy(*_DOC, "stretch")) - F.col("place") + 1)
+        .withColumn("since", F.col("place") - F.min("place").over(stretch))
+        .withColumn("left", F.max("place").over(stretch) - F.col("place") + 1)
         .drop("stretch")
     )
+    ordered = tables.stored(ordered, "suffix-order")
     for k in count(1):
         half, last = 1 << (k - 1), f"s{k - 1}"
         after = F.when(F.col("left") > half, F.lead(last, half).over(in_order)).otherwise(-1)  # an ended suffix is first
-        runs = tables.stored(ordered.withColumn("after", after), "line-runs")
+        long = F.col("since") + F.col("left") > half  # only in these stretches does anything follow
+        runs = ordered.where(long).withColumn("after", after)
+        runs = runs.union(ordered.where(~long).withColumn("after", F.lit(-1).cast("long")))
         groups = _in_order(runs.groupBy(last, "after").agg(F.count("*").alias("copies")), last, "after", f"s{k}")
-        ordered = runs.join(groups.drop("copies"), [last, "after"]).drop("after")
+        ordered = tables.stored(runs.join(groups.drop("copies"), [last, "after"]).drop("after"), "suffix-order")
         if groups.where("after >= 0 and copies > 1").isEmpty():
-            return tables.stored(ordered, "suffix-order"), k + 1
+            return ordered, k + 1
 
 
 def _common_prefixes(ordered: DataFrame, levels: int) -> DataFrame:
@@ -131,7 +137,7 @@ def _common_prefixes(ordered: DataFrame, levels: int) -> DataFrame:
         if pairs.isEmpty():
             return reduce(DataFrame.union, settled)
         for side in ("a", "b"):
-            there = ordered.select(at.alias("there"))
+            there = ordered.where("since > 1").select(at.alias("there"))  # what goes on has shared two lines or more
             same = [F.col(f"there.{c}").eqNullSafe(F.col(f"{side}.{c}")) for c in _DOC]
             pairs = (
                 pairs.join(there, [*same, F.col("there.place") == F.col(f"{side}.place") + F.col("step")])
