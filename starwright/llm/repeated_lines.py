@@ -1,8 +1,10 @@
 """Delete later copies of repeated line runs, found with a suffix array over line ids.
 
-Every line gets an id, and a document is a sequence of ids.  Lines that occur
-once cannot be part of a repeated run: they drop out at once and end the
-suffixes before them.  Prefix doubling then orders the suffixes by their first
+Every line gets an id, and a text is a sequence of ids.  Texts that several
+documents share are one long repeated run: only the first of these documents
+goes on, for all of them, however many there are.  Lines that occur once in the
+different texts cannot be part of another repeated run: they drop out at once
+and end the suffixes before them.  Prefix doubling then orders the suffixes by their first
 1, 2, 4, ... lines, each order from the one before, until no run of that many
 lines repeats.
 
@@ -43,28 +45,36 @@ _WORD = rf"[{_UNSPACED}]|[^\s{_UNSPACED}]{{1,20}}"
 _DOC = ["doc_id", "text_hash"]
 
 
-def _line_table(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row per line that is not blank: its number, ids, words and the words up to its end."""
-    line = F.trim("line")
-    words = F.greatest(F.regexp_count(line, F.lit(_WORD)), F.lit(1)) if min_words > 1 else F.lit(1)  # any line is enough for 1
-    in_order = Window.partitionBy(*_DOC).orderBy("n")
+def _text_hash(text: str) -> Column:
+    return F.unhex(F.md5(text)).alias("text_hash")
+
+
+def _different_texts(docs: DataFrame, min_words: int) -> DataFrame:
+    """One row per text: the first document with it, whether others have it too, and its lines that are not blank."""
+
+    def read(line: Column, n: Column) -> Column:
+        line = F.trim(line)
+        words = F.greatest(F.regexp_count(line, F.lit(_WORD)), F.lit(1)) if min_words > 1 else F.lit(1)  # any line is enough for 1
+        ids = F.xxhash64(line).alias("id_a"), F.xxhash64(F.lit(1), line).alias("id_b")
+        return F.when(line != "", F.struct(n.alias("n"), *ids, words.alias("words")))
+
     return (
-        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("n", "line"))
-        .where(line != "")
-        .select(
-            *_DOC,
-            "n",
-            F.xxhash64("line").alias("id_a"),
-            F.xxhash64(F.lit(1), "line").alias("id_b"),
-            words.alias("words"),
-        )
-        .repartition(*_DOC)
-        .dropDuplicates([*_DOC, "n"])  # rows that repeat a document are one document
-        .withColumn("place", F.row_number().over(in_order))
-        .withColumn("through", F.sum("words").over(in_order))
+        docs.where("text is not null")
+        .select(F.struct("doc_id").alias("doc"), _text_hash("text"), F.array_compact(F.transform(F.split("text", "\n"), read)).alias("lines"))
+        .groupBy("text_hash")
+        .agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.first("lines").alias("lines"))
+        .where(F.size("lines") > 0)
+        .select("first.doc_id", "text_hash", (F.col("first") < F.col("last")).alias("copied"), "lines")
     )
 
 
+def _line_table(texts: DataFrame, min_words: int) -> DataFrame:
+    """One row per line: its number, ids, words and the words up to its end."""
+    lines = texts.select(*_DOC, F.posexplode("lines").alias("place", "line")).select(*_DOC, (F.col("place") + 1).alias("place"), "line.*")
+    in_order = Window.partitionBy(*_DOC).orderBy("place")
+    return lines.withColumn("through", F.sum("words").over(in_order) if min_words > 1 else F.col("place").cast("long"))
+
+
 def _in_order(groups: DataFrame, first: str, second: str, name: str) -> DataFrame:
     """Number the pairs in sorted order; the numbers of one partition have no gaps."""
     return tables.stored(
@@ -207,8 +217,12 @@ def _shortest_runs(ranked: DataFrame, levels: int, min_words: int) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
-    """(doc_id, text_hash, gone, runs): per document, the sorted numbers of the lines to delete and its maximal repeated runs."""
-    ranked, levels = _suffix_order(tables.stored(_line_table(docs, min_words), "lines"))
+    """Per text with repeated lines: the numbers of the lines to delete, and its maximal repeated runs.
+
+    ``gone`` holds for the first document with the text, ``doc_id``, and ``gone_later`` for all others.
+    """
+    texts = tables.stored(_different_texts(docs, min_words), "texts")
+    ranked, levels = _suffix_order(_line_table(texts, min_words))
     maximal = _maximal_runs(ranked, levels)
     runs = tables.stored(_shortest_runs(ranked, min(levels, max(1, min_words.bit_length())), min_words), "repeated-runs")
     name = ["head", "tail", (F.col("last") - F.col("start")).alias("length")]
@@ -227,12 +241,23 @@ def repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
         .withColumn("reached", F.max("last").over(so_far))
         .where("reached >= place")
     )
-    run = F.struct("start", "n_lines")
+    enough = F.aggregate("lines.words", F.lit(0), lambda a, b: a + b) >= min_words
+    whole = texts.where("copied").select(
+        *_DOC,
+        F.when(enough, F.col("lines.n")).alias("gone_later"),
+        F.array(F.struct(F.col("lines")[0]["n"].alias("start"), F.size("lines").cast("long").alias("n_lines"))).alias("whole"),
+    )
+    parts = gone.select(*_DOC, "n").unionByName(
+        maximal.select(*_DOC, F.struct("start", F.col("n_lines").cast("long").alias("n_lines")).alias("run")), allowMissingColumns=True
+    )
     return (
-        gone.select(*_DOC, "n", F.lit(None).alias("run"))
-        .union(maximal.select(*_DOC, F.lit(None), run))
+        parts.unionByName(whole, allowMissingColumns=True)
         .groupBy(*_DOC)
-        .agg(F.array_sort(F.collect_list("n")).alias("gone"), F.array_sort(F.collect_list("run")).alias("runs"))
+        .agg(
+            F.array_sort(F.collect_list("n")).alias("gone"),
+            F.first("gone_later", ignorenulls=True).alias("gone_later"),
+            F.coalesce(F.first("whole", ignorenulls=True), F.array_sort(F.collect_list("run"))).alias("runs"),
+        )
     )
 
 
@@ -251,14 +276,13 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
     """
     others = [c for c in docs.columns if c not in ("n_removed", "repeated_runs")]
     gone, runs, lines = ("_".join([*docs.columns, x]) for x in ("gone", "runs", "lines"))  # names that no column has
-    found = repeated_lines(docs, min_words).select(
-        F.col("doc_id").alias("id"),
-        F.col("text_hash").alias("hash"),
-        F.when(F.size("gone") > 0, F.col("gone")).alias(gone),
-        F.col("runs").alias(runs),
+    found = tables.stored(repeated_lines(docs, min_words), "repeated-lines")  # so that Spark can split the join at a very common text
+    own = F.when(F.col("d.doc_id").eqNullSafe(F.col("g.doc_id")), F.col("g.gone")).otherwise(F.col("g.gone_later"))
+    joined = (
+        docs.alias("d")
+        .join(found.alias("g"), _text_hash("d.text") == F.col("g.text_hash"), "left")
+        .select("d.*", F.when(F.size(own) > 0, own).alias(gone), F.col("g.runs").alias(runs))
     )
-    same = F.col("d.doc_id").eqNullSafe(F.col("g.id")) & (F.xxhash64("d.text") == F.col("g.hash"))
-    joined = docs.alias("d").join(found.alias("g"), same, "left").select("d.*", gone, runs)
     kept = F.expr(
         f"""array_join(flatten(transform(sequence(0, size(`{gone}`)), i ->
                slice(`{lines}`, if(i = 0, 0, `{gone}`[i - 1] + 1) + 1,
