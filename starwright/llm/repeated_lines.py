@@ -75,55 +75,61 @@ def _line_table(texts: DataFrame, min_words: int) -> DataFrame:
     return lines.withColumn("through", F.sum("words").over(in_order) if min_words > 1 else F.col("place").cast("long"))
 
 
-def _in_order(groups: DataFrame, first: str, second: str, name: str) -> DataFrame:
-    """Number the pairs in sorted order; the numbers of one partition have no gaps."""
+def _in_order(groups: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Number the groups in the order of their keys; the numbers of one partition have no gaps."""
     return tables.stored(
-        groups.repartitionByRange(first, second)
-        .sortWithinPartitions(first, second)
-        .withColumn(name, F.monotonically_increasing_id()),
+        groups.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn(name, F.monotonically_increasing_id()),
         "line-order",
     )
 
 
 def _suffix_order(lines: DataFrame) -> tuple[DataFrame, int]:
-    """The lines that repeat, with their suffixes' places s0, s1, ... in the orders by 1, 2, 4, ... lines.
+    """The lines that repeat, with ``suffix``, the place of what starts there among all suffixes.
 
     Lines that occur once cut a document into stretches; ``since`` counts the
     lines of the stretch before each line and ``left`` those from it on.  Also
-    returns the number of orders.  In the last one only equal suffixes share a
-    place.
+    returns the number of orders by the first 1, 2, 4, ... lines, whose places
+    are s0, s1, s2, ...; there, -1 stands for a suffix that the order before has
+    read to its end.  A stretch takes part in the doubling only while it is
+    longer than what the last order has read.
     """
     repeated = lines.groupBy("id_a", "id_b").count().where("count > 1").drop("count")
     in_order = Window.partitionBy(*_DOC).orderBy("place")
     stretch = Window.partitionBy(*_DOC, "stretch")
-    ordered = (
-        lines.join(_in_order(repeated, "id_a", "id_b", "s0"), ["id_a", "id_b"])
+    going_on = (
+        lines.join(_in_order(repeated, ["id_a", "id_b"], "s0"), ["id_a", "id_b"])
         .drop("id_a", "id_b")
         .withColumn("stretch", F.col("place") - F.row_number().over(in_order))
         .withColumn("since", F.col("place") - F.min("place").over(stretch))
         .withColumn("left", F.max("place").over(stretch) - F.col("place") + 1)
         .drop("stretch")
     )
-    ordered = tables.stored(ordered, "suffix-order")
+    going_on = tables.stored(going_on, "suffix-order")
+    read = []
     for k in count(1):
         half, last = 1 << (k - 1), f"s{k - 1}"
+        long = F.col("since") + F.col("left") > half
+        read.append(going_on.where(~long))
         after = F.when(F.col("left") > half, F.lead(last, half).over(in_order)).otherwise(-1)  # an ended suffix is first
-        long = F.col("since") + F.col("left") > half  # only in these stretches does anything follow
-        runs = ordered.where(long).withColumn("after", after)
-        runs = runs.union(ordered.where(~long).withColumn("after", F.lit(-1).cast("long")))
-        groups = _in_order(runs.groupBy(last, "after").agg(F.count("*").alias("copies")), last, "after", f"s{k}")
-        ordered = tables.stored(runs.join(groups.drop("copies"), [last, "after"]).drop("after"), "suffix-order")
+        runs = going_on.where(long).withColumn("after", after)
+        groups = _in_order(runs.groupBy(last, "after").agg(F.count("*").alias("copies")), [last, "after"], f"s{k}")
+        going_on = tables.stored(runs.join(groups.drop("copies"), [last, "after"]).drop("after"), "suffix-order")
         if groups.where("after >= 0 and copies > 1").isEmpty():
-            return ordered, k + 1
+            break
+    ordered = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [going_on, *read])
+    places = [f"s{j}" for j in range(k + 1)]
+    ended = {f"s{j}": F.when(F.col("left") > 1 << (j - 1), F.col(f"s{j}")).otherwise(-1) for j in range(1, k + 1)}
+    ordered = ordered.withColumns(ended)
+    suffixes = _in_order(ordered.select(places).distinct(), places, "suffix")
+    return tables.stored(ordered.join(suffixes, places), "suffix-order"), k + 1
 
 
 def _common_prefixes(ordered: DataFrame, levels: int) -> DataFrame:
     """(suffix, before, shared): how many lines each different suffix shares with the one before it in the order."""
-    at = F.struct(*_DOC, "place", "left", *[f"s{k}" for k in range(levels)])
-    suffix = f"s{levels - 1}"
+    at = F.struct(*_DOC, "place", "left", "suffix", *[f"s{k}" for k in range(levels)])
     # The upper bits of a place in the order are the number of its sorted partition.
     suffixes = tables.stored(
-        ordered.groupBy(F.col(suffix).alias("suffix")).agg(F.min(at).alias("a")).withColumn("part", F.shiftright("suffix", 33)),
+        ordered.groupBy("suffix").agg(F.min(at).alias("a")).withColumn("part", F.shiftright("suffix", 33)),
         "suffixes",
     )
     ends = suffixes.groupBy("part").agg(F.max_by("a", "suffix").alias("end"))  # one row per partition
@@ -134,11 +140,12 @@ def _common_prefixes(ordered: DataFrame, levels: int) -> DataFrame:
         .join(ends, "part")
         .withColumn("b", F.coalesce("b", "end"))
         .where("b is not null")
-        .select("suffix", F.col(f"b.{suffix}").alias("before"), "a", "b", F.lit(0).cast("long").alias("so_far"))
+        .select("suffix", F.col("b.suffix").alias("before"), "a", "b", F.lit(0).cast("long").alias("so_far"))
     )
     settled = []
     while True:
-        equal = sum((F.col(f"a.s{k}") == F.col(f"b.s{k}")).cast("int") for k in range(levels))
+        same = [(F.col(f"a.s{k}") == F.col(f"b.s{k}")) & (F.col(f"a.s{k}") >= 0) for k in range(levels)]
+        equal = sum(x.cast("int") for x in same)
         step = F.when(equal > 0, F.least(F.expr("shiftleft(1L, equal - 1)"), "a.left", "b.left")).otherwise(0)
         pairs = tables.stored(pairs.withColumn("equal", equal).withColumn("step", step), "suffix-pairs")
         goes_on = (F.col("equal") > 1) & (F.least("a.left", "b.left") > F.col("step"))
@@ -159,20 +166,19 @@ def _common_prefixes(ordered: DataFrame, levels: int) -> DataFrame:
 
 def _maximal_runs(ordered: DataFrame, levels: int) -> DataFrame:
     """(doc_id, text_hash, start, n_lines): runs that stand elsewhere too and would not with a line more on either side."""
-    suffix = f"s{levels - 1}"
     common = _common_prefixes(ordered, levels)
-    whole = ordered.groupBy(F.col(suffix).alias("suffix")).agg(F.count("*").alias("copies"), F.max("left").alias("shared"))
+    whole = ordered.groupBy("suffix").agg(F.count("*").alias("copies"), F.max("left").alias("shared"))
     longest = (
         common.select("suffix", "shared")
         .union(common.select("before", "shared"))
         .union(whole.where("copies > 1").select("suffix", "shared"))
-        .groupBy(F.col("suffix").alias(suffix))
+        .groupBy("suffix")
         .agg(F.max("shared").alias("n_lines"))
     )
     end = F.col("place") + F.col("n_lines")
     end_before = F.lag(end).over(Window.partitionBy(*_DOC).orderBy("place"))
     return (
-        ordered.join(tables.stored(longest, "longest-runs"), suffix)
+        ordered.join(tables.stored(longest, "longest-runs"), "suffix")
         .withColumn("new", F.coalesce(end > end_before, F.lit(True)))
         .where("new")
         .select(*_DOC, F.col("n").alias("start"), "n_lines")
