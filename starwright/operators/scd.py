@@ -316,15 +316,13 @@ def version_in_force(
     A version is in force on ``d`` when ``effective_date <= d < expiry_date``.
     When several are (an insert on a live key leaves two current rows), the
     latest ``effective_date`` wins, then the highest key; with none, the
-    version columns are NULL.  ``grain`` must identify a fact row.
-
-    Facts meet candidate versions through time buckets before the exact date
-    test: a version valid for at most ``short_days`` days (within the facts'
-    date range) is listed under each day it covers, a longer one under each
-    month.  Every fact looks in its day's bucket and its month's bucket.  A
-    key's versions rarely overlap, so each bucket holds few versions of a key
-    even when the key changes daily, and no version is listed more than
-    about ``short_days`` times or once per month.
+    version columns are NULL.  ``grain`` names the columns that identify a fact row.
+
+    The best version is found once per key and day that occurs in ``facts``, not
+    once per fact row.  A version is listed under each whole month it covers and
+    under each other day; one valid for at most ``short_days`` days (within the
+    facts' months) is listed by day only.  Only the best version of a key is kept
+    per listed month or day, so versions that overlap never multiply the facts.
     """
     nk = spec.natural_key
     lo, hi = facts.agg(F.min(date_col), F.max(date_col)).first()
@@ -334,61 +332,45 @@ def version_in_force(
             F.lit(None).cast("bigint").alias(f"version_{spec.key}"),
             *[F.lit(None).cast(history.schema[c].dataType).alias(f"version_{c}") for c in show],
         )
-    # The part of each version's validity inside the facts' date range.
-    first_day = F.greatest(F.col("effective_date"), F.lit(lo))
-    last_day = F.least(F.date_sub(F.col("expiry_date"), 1), F.lit(hi))
-    short = F.datediff(last_day, first_day) < short_days
-    days = F.sequence(first_day, last_day)
-    months = F.sequence(
-        F.trunc(first_day, "month"), F.trunc(last_day, "month"), F.expr("INTERVAL 1 MONTH")
-    )
-    covering = history.where(
-        F.col(nk).isNotNull()
-        & F.col("effective_date").isNotNull()
-        & F.col("expiry_date").isNotNull()
-        & (first_day <= last_day)
-    ).select(
-        F.col(nk).alias("__nk"),
-        F.col("effective_date").alias("__eff"),
-        F.col("expiry_date").alias("__exp"),
-        F.col(spec.key).alias("__key"),
-        *[F.col(c).alias(f"__v_{c}") for c in show],
-        F.when(short, F.lit("d")).otherwise(F.lit("m")).alias("__kind"),
-        F.explode(F.when(short, days).otherwise(months)).alias("__bucket"),
+    asked = facts.select(F.col(nk).alias("__nk"), F.col(date_col).alias("__day")).dropna().distinct()
+    # The part of each version's validity inside the facts' months; versions that
+    # share it are reduced to the best one before they are listed.
+    first_day = F.greatest(F.col("effective_date"), F.trunc(F.lit(lo), "month"))
+    last_day = F.least(F.date_sub(F.col("expiry_date"), 1), F.last_day(F.lit(hi)))
+    version = F.struct(
+        F.col("effective_date"), F.col(spec.key).alias("__key"), *[F.col(c).alias(f"__v_{c}") for c in show]
     )
-    d = F.col(date_col)
-    keyed = facts.select(
-        *facts.columns,
-        F.explode(
-            F.array(
-                F.struct(F.lit("d").alias("kind"), d.alias("bucket")),
-                F.struct(F.lit("m").alias("kind"), F.trunc(d, "month").alias("bucket")),
-            )
-        ).alias("__at"),
+    covering = (
+        history.where(F.col("effective_date").isNotNull() & F.col("expiry_date").isNotNull())
+        .where(first_day <= last_day)
+        .withColumnRenamed(nk, "__nk")
+        .join(asked.select("__nk").distinct(), "__nk", "left_semi")
+        .groupBy("__nk", first_day.alias("__first"), last_day.alias("__last"))
+        .agg(F.max(version).alias("__version"))
     )
-    joined = keyed.join(
-        covering,
-        (keyed[nk] == covering["__nk"])
-        & (keyed["__at.kind"] == covering["__kind"])
-        & (keyed["__at.bucket"] == covering["__bucket"])
-        & (covering["__eff"] <= keyed[date_col])
-        & (keyed[date_col] < covering["__exp"]),
-        "left",
+    first, last = F.col("__first"), F.col("__last")
+    # The whole months are those from month_from up to, not including, month_to.
+    month_from = F.trunc(F.add_months(F.date_sub(first, 1), 1), "month")
+    month_to = F.trunc(F.date_add(last, 1), "month")
+    by_month = (F.datediff(last, first) >= short_days) & (month_from < month_to)
+    months = F.sequence(month_from, F.add_months(month_to, -1), F.expr("INTERVAL 1 MONTH"))
+    outside = F.filter(F.sequence(first, last), lambda d: ~by_month | (d < month_from) | (d >= month_to))
+
+    def best(listed: DataFrame, bucket: str, name: str) -> DataFrame:
+        return listed.groupBy("__nk", bucket).agg(F.max("__version").alias(name))
+
+    best_by_day = best(covering.select("__nk", "__version", F.explode(outside).alias("__day")), "__day", "__of_day")
+    best_by_month = best(
+        covering.where(by_month).select("__nk", "__version", F.explode(months).alias("__month")), "__month", "__of_month"
     )
-    best = F.max(
-        F.when(
-            F.col("__key").isNotNull(),
-            F.struct(
-                F.col("__eff"), F.col("__key"), *[F.col(f"__v_{c}").alias(c) for c in show]
-            ),
-        )
-    ).alias("__best")
-    others = [c for c in facts.columns if c not in grain]
-    picked = joined.groupBy(*[keyed[c] for c in grain]).agg(
-        *[F.first(keyed[c]).alias(c) for c in others], best
+    found = (
+        asked.withColumn("__month", F.trunc("__day", "month"))
+        .join(best_by_day, ["__nk", "__day"], "left")
+        .join(best_by_month, ["__nk", "__month"], "left")
+        .select("__nk", "__day", F.greatest("__of_day", "__of_month").alias("__best"))
     )
-    return picked.select(
+    return facts.join(found, (F.col(nk) == F.col("__nk")) & (F.col(date_col) == F.col("__day")), "left").select(
         *facts.columns,
         F.col("__best.__key").alias(f"version_{spec.key}"),
-        *[F.col(f"__best.{c}").alias(f"version_{c}") for c in show],
+        *[F.col(f"__best.__v_{c}").alias(f"version_{c}") for c in show],
     )

@@ -180,3 +180,31 @@ def test_version_in_force_equals_a_brute_force_lookup(spark, short_days):
         return (max(found)[1], max(found)[2]) if found else (None, None)
 
     assert got == {fid: lookup(sid, d) for fid, sid, d in facts}
+
+
+def most_rows_of_a_step(df) -> int:
+    """The largest number of rows that one step of the plan made while ``df`` ran."""
+    df.collect()
+    steps, most = [df._jdf.queryExecution().executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        rows = step.metrics().get("numOutputRows")
+        most = max(most, rows.get().value() if rows.isDefined() else 0)
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            steps.append(step.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            steps.append(step.plan())
+        steps += [step.children().apply(i) for i in range(step.children().size())]
+    return most
+
+
+def test_versions_that_overlap_do_not_multiply_the_facts(spark):
+    history = spark.range(1, 2001).selectExpr(
+        "id as shipper_key", "1L as shipper_id", "concat('v', id) as company_name", "'' as phone",
+        "date'1997-01-01' as effective_date", "date'9999-12-31' as expiry_date", "true as is_current",
+    )
+    facts = spark.range(500).selectExpr("id as fid", "1L as shipper_id", "date'1997-03-10' as full_date")
+    found = scd.version_in_force(facts, "full_date", history, SHIPPER_HISTORY, grain=["fid"], show=["company_name"])
+    assert {(r.version_shipper_key, r.version_company_name) for r in found.collect()} == {(2000, "v2000")}
+    assert most_rows_of_a_step(found) <= 2000
