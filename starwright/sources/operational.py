@@ -13,6 +13,8 @@ from starwright.sources.schemas import SOURCE_SCHEMAS
 
 
 FOOTERS_AT_A_TIME = 16
+#: Bytes of the files that one micro-batch of a stream takes in, at least one file.
+STREAM_BATCH_BYTES = 1 << 30
 
 
 class SchemaMismatchError(ValueError):
@@ -103,6 +105,19 @@ def source_scan(
     return scan_with_schema(spark, table_path(location, name), declared, name)
 
 
+def table_stream(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """``<location>/<name>.parquet`` and later arrivals ``<name>*.parquet`` as a stream.
+
+    Each may be one file or a folder of part files.  A micro-batch takes the
+    oldest unread files up to :data:`STREAM_BATCH_BYTES`, so the number of
+    micro-batches follows the amount of data and not the number of files.
+    """
+    schema = SOURCE_SCHEMAS[name]
+    verify_schema(spark.read.parquet(table_path(location, name)).schema, schema, name)
+    rows = spark.readStream.schema(schema).option("maxBytesPerTrigger", STREAM_BATCH_BYTES)
+    return rows.parquet(f"{location.rstrip('/')}/{name}*.parquet")
+
+
 class SourceTables:
     """Lazily scanned operational tables under one location.
 

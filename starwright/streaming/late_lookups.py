@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starwright.sources.operational import SourceTables, table_path, verify_schema
+from starwright.sources.operational import SourceTables, table_stream
 from starwright.sources.schemas import SALES_FACT, SOURCE_SCHEMAS
 from starwright.sources.warehouse import Warehouse, run_warehouse
 
@@ -46,16 +46,8 @@ LINES = T.StructType(
 
 
 def read_streams(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The three tables as one stream whose rows name their table in ``arrived``.
-
-    Each table is ``<table>.parquet`` and later arrivals ``<table>*.parquet``;
-    a micro-batch takes the oldest unread file of each.
-    """
-    streams = []
-    for name in STREAMED:
-        verify_schema(spark.read.parquet(table_path(source_dir, name)).schema, SOURCE_SCHEMAS[name], name)
-        rows = spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxFilesPerTrigger", 1)
-        streams.append(rows.parquet(f"{source_dir}/{name}*.parquet").withColumn("arrived", F.lit(name)))
+    """The three tables as one stream whose rows name their table in ``arrived``."""
+    streams = [table_stream(spark, source_dir, name).withColumn("arrived", F.lit(name)) for name in STREAMED]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
 
 

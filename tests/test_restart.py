@@ -6,11 +6,13 @@ import shutil
 import tempfile
 from pathlib import Path
 
+import pytest
+
 from small_source import ROWS, write_small_source
 from starwright.plans import sales_increments, sales_mart, shipper_history
 from starwright.sources.operational import SourceTables
 from starwright.sources.warehouse import Warehouse
-from starwright.streaming import order_lines, shipper_changes
+from starwright.streaming import late_lookups, order_lines, shipper_changes
 
 
 def fresh_dir() -> str:
@@ -98,3 +100,16 @@ def test_lines_of_a_product_new_since_the_start_are_set_aside(spark):
     assert after - before == line[3]
     aside = [(r.product_id, r.reason) for r in wh.read(order_lines.UNMATCHED).collect()]
     assert sorted(aside) == [(13, "no_category"), (20, "no_product")]
+
+
+@pytest.mark.parametrize(
+    "table, stream, stored",
+    [
+        ("products", late_lookups, late_lookups.STATE),
+    ],
+)
+def test_small_files_are_taken_in_together(spark, table, stream, stored):
+    folder, wh = write_small_source(spark, fresh_dir()), Warehouse(spark, fresh_dir())
+    shutil.copytree(f"{folder}/{table}.parquet", f"{folder}/{table}-0002.parquet")
+    stream.run_stream(spark, folder, wh)
+    assert wh.snapshot(stored).meta["batch_id"] == 0
