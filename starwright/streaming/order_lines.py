@@ -20,8 +20,8 @@ from starwright.operators import facts
 from starwright.plans.parallel import run_together
 from starwright.plans.sales_increments import merge_into_fact
 from starwright.plans.sales_mart import FACT, build_sales_dimensions
-from starwright.sources.operational import SourceTables, table_path, verify_schema
-from starwright.sources.schemas import ORDER_DETAILS, SALES_FACT
+from starwright.sources.operational import SourceTables, table_stream
+from starwright.sources.schemas import SALES_FACT
 from starwright.sources.warehouse import PARTITIONS, Warehouse, run_warehouse
 
 UNMATCHED = "fact_sales_unmatched"
@@ -29,20 +29,6 @@ ORDER_LOOKUP = "order_lookup"
 DIMENSIONS = ("dim_day", "dim_employee", "dim_customer", "dim_product")
 
 
-def read_line_stream(spark: SparkSession, source_dir: str, table: str = "order_details") -> DataFrame:
-    """``<source_dir>/<table>.parquet`` and later arrivals ``<table>*.parquet`` as a stream.
-
-    Each may be one file or a folder of part files.  Files are taken one per
-    micro-batch, oldest first.
-    """
-    verify_schema(spark.read.parquet(table_path(source_dir, table)).schema, ORDER_DETAILS, table)
-    return (
-        spark.readStream.schema(ORDER_DETAILS)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(f"{source_dir}/{table}*.parquet")
-    )
-
-
 class FactMerger:
     """``foreachBatch`` handler merging each micro-batch of lines into the fact."""
 
@@ -108,7 +94,7 @@ def run_stream(spark: SparkSession, source_dir: str, wh: Warehouse) -> DataFrame
     """Merge every line available now, then return the published fact."""
     merger = FactMerger(SourceTables(spark, source_dir), wh)
     query = (
-        read_line_stream(spark, source_dir)
+        table_stream(spark, source_dir, "order_details")
         .writeStream.foreachBatch(merger)
         .option("checkpointLocation", f"{wh.root}/_streams/order_details")
         .trigger(availableNow=True)
