@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from starwright.operators import scd
 from starwright.plans.shipper_history import HISTORY, apply_changes, seed_history
-from starwright.sources.operational import SourceTables, table_path, verify_schema
+from starwright.sources.operational import SourceTables, table_stream
 from starwright.sources.schemas import SHIPPER_CHANGES
 from starwright.sources.warehouse import Warehouse, run_warehouse
 
@@ -26,20 +26,6 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def read_change_stream(spark: SparkSession, source_dir: str, table: str = "shipper_changes") -> DataFrame:
-    """``<source_dir>/<table>.parquet`` and later arrivals ``<table>*.parquet`` as a stream.
-
-    Each may be one file or a folder of part files.  Files are taken one per
-    micro-batch, oldest first.
-    """
-    verify_schema(spark.read.parquet(table_path(source_dir, table)).schema, SHIPPER_CHANGES, table)
-    return (
-        spark.readStream.schema(SHIPPER_CHANGES)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(f"{source_dir}/{table}*.parquet")
-    )
-
-
 class HistoryApplier:
     """``foreachBatch`` handler applying each micro-batch to the stored history."""
 
@@ -75,7 +61,7 @@ def run_stream(spark: SparkSession, source_dir: str, wh: Warehouse) -> DataFrame
     applier = HistoryApplier(wh)
     applier.seed(SourceTables(spark, source_dir))
     query = (
-        read_change_stream(spark, source_dir)
+        table_stream(spark, source_dir, "shipper_changes")
         .writeStream.foreachBatch(applier)
         .option("checkpointLocation", f"{wh.root}/_streams/shipper_changes")
         .trigger(availableNow=True)

@@ -107,6 +107,7 @@ def test_lines_of_a_product_new_since_the_start_are_set_aside(spark):
     [
         ("products", late_lookups, late_lookups.STATE),
         ("order_details", order_lines, sales_mart.FACT),
+        ("shipper_changes", shipper_changes, shipper_history.HISTORY),
     ],
 )
 def test_small_files_are_taken_in_together(spark, table, stream, stored):
