@@ -84,7 +84,7 @@ class FactMerger:
             )
             self.wh.append(UNMATCHED, facts.unmatched_lines(classified), meta={"batch_id": batch_id})
         delta = facts.fact_sales(
-            facts.order_lines(lines, orders),
+            orders, lines,
             d["dim_product"], d["dim_employee"], d["dim_customer"], d["dim_day"],
         )
         merge_into_fact(self.wh, fact_snap, delta, {"batch_id": batch_id})

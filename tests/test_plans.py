@@ -118,3 +118,22 @@ def test_no_window_runs_over_all_rows_in_one_task(spark, small_dir, name):
         body = line.split("Window ", 1)
         if len(body) == 2 and body[1].startswith("[") and _bracket_groups(body[1]) == 2:
             assert "__sw_part" in line, f"{name}: {line.strip()[:160]}"
+
+
+def test_busy_months_are_shared_out_and_stored_without_another_shuffle(spark, small_dir, monkeypatch):
+    from starwright.operators import facts
+    from starwright.plans import sales_mart
+    from starwright.sources.warehouse import Warehouse
+
+    plans, store = [], Warehouse.replace_partitions
+
+    def stored(wh, table, df, *rest, **named):
+        plans.append(plan_text(df))
+        return store(wh, table, df, *rest, **named)
+
+    monkeypatch.setattr(Warehouse, "replace_partitions", stored)
+    whole = sorted(map(tuple, sales_mart.sales_star_load(spark, small_dir).collect()))
+    monkeypatch.setattr(facts, "ORDERS_PER_SHARE", 20)
+    shared = sorted(map(tuple, sales_mart.sales_star_load(spark, small_dir).collect()))
+    assert whole and shared == whole
+    assert len(plans) == 2 and not any("REBALANCE" in plan for plan in plans)
