@@ -177,10 +177,11 @@ def fact_sales(
 ) -> DataFrame:
     """Quantity and dollars (quantity x the line's own price) per product, employee, customer, day.
 
-    Keys are looked up before lines meet their orders, where rows are few and
-    narrow.  The joined lines are then shuffled once, by month and, in busy months,
-    by share.  Each share holds whole fact rows, so they are summed in place and can
-    be stored by month without another shuffle.
+    An order's keys are looked up before it meets its lines, where rows are few.
+    The joined lines are then shuffled once, by month and, in busy months, by share.
+    Each share holds whole fact rows, so they are summed in place and can be stored
+    by month without another shuffle.  It also holds whole orders: their lines stay
+    next to each other, so what they have in common takes little room.
     """
 
     def keyed(rows: DataFrame, lk: Lookup) -> DataFrame:
@@ -193,15 +194,15 @@ def fact_sales(
     orders = order_headers.select("order_id", "customer_id", "employee_id", "order_date")
     for lookup in (employee_lookup(dim_employee), customer_lookup(dim_customer), day_lookup(dim_day)):
         orders = keyed(orders, lookup)
-    lines = keyed(order_details.select("order_id", "product_id", "unit_price", "quantity"), product_lookup(dim_product))
-    grain = SALES_COLUMNS[:8]
+    lines = keyed(order_lines(order_details, distinct_orders(orders, orders.columns)), product_lookup(dim_product))
+    of_order = ("day_key", "customer_key", "employee_key", "employee_id", "customer_id", "full_date")
     return (
-        order_lines(lines, distinct_orders(orders, orders.columns), ["product_key"])
-        .withColumnRenamed("order_date", "full_date")
+        lines.withColumnRenamed("order_date", "full_date")
         .withColumn("month", month_of("full_date"))
-        .withColumn("share", F.pmod(F.hash("product_key", "customer_key", "day_key"), shares))
+        .withColumn("share", F.pmod(F.hash("customer_key", "employee_key", "day_key"), shares))
+        .select("month", "share", *of_order, "product_key", "product_id", "quantity", "unit_price")
         .repartition("month", "share")
-        .groupBy("month", "share", *grain)
+        .groupBy("month", "share", *SALES_COLUMNS[:8])
         .agg(sum_measure(QUANTITY_ORDERED), sum_measure(ORDER_DOLLARS))
         .select(*SALES_COLUMNS)
     )

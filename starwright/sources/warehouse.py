@@ -30,6 +30,8 @@ _MANIFESTS = "_versions"
 _PARTS = "parts"
 # Manifest metadata of a partitioned table: partition value -> its part paths.
 PARTITIONS = "partitions"
+#: Stored facts are mostly keys and amounts, which this codec packs much tighter than the default one.
+COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
@@ -136,7 +138,7 @@ class Warehouse:
     def write_part(self, table: str, df: DataFrame) -> str:
         """Write ``df`` as a new, not yet visible part of ``table``; return its path."""
         part = self._new_part(table)
-        df.write.mode("errorifexists").parquet(part)
+        df.write.mode("errorifexists").parquet(part, compression=COMPRESSION)
         return part
 
     def write_split(self, table: str, df: DataFrame, by: str) -> dict[str, str]:
@@ -146,7 +148,7 @@ class Warehouse:
         values present.
         """
         part = self._new_part(table)
-        df.write.mode("errorifexists").partitionBy(by).parquet(part)
+        df.write.mode("errorifexists").partitionBy(by).parquet(part, compression=COMPRESSION)
         out = {}
         if not self._fs.exists(self._Path(part)):
             return out

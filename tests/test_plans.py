@@ -137,3 +137,30 @@ def test_busy_months_are_shared_out_and_stored_without_another_shuffle(spark, sm
     shared = sorted(map(tuple, sales_mart.sales_star_load(spark, small_dir).collect()))
     assert whole and shared == whole
     assert len(plans) == 2 and not any("REBALANCE" in plan for plan in plans)
+
+
+def test_sales_fact_keeps_an_order_together_in_a_busy_month(spark, tmp_path, monkeypatch):
+    """Lines of one order share most of their values, which pack well only side by side."""
+    from pyspark.sql import functions as F
+
+    from small_source import ROWS, write_small_source
+    from starwright.operators import facts
+    from starwright.plans import sales_mart
+    from starwright.sources.operational import SourceTables
+    from starwright.sources.warehouse import Warehouse
+
+    cider = ROWS["products"][0]
+    rows = {
+        **ROWS,
+        "products": [(n, *cider[1:]) for n in range(40)],
+        "order_details": [(100, n, cider[4], 1, 0.0) for n in range(40)],
+    }
+    src = SourceTables(spark, write_small_source(spark, str(tmp_path), rows))
+    dims = sales_mart.build_sales_dimensions(src, Warehouse(spark, f"{tmp_path}/stored"))
+    monkeypatch.setattr(facts, "ORDERS_PER_SHARE", 1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        fact = sales_mart.sales_fact(src, dims).select(F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(fact) == 40 and len(set(fact)) == 1
