@@ -333,44 +333,39 @@ def unmatched_lines(classified: DataFrame) -> DataFrame:
     )
 
 
-def totals_by_month(
-    lines: DataFrame, classified: DataFrame, fact: DataFrame, dim_day: DataFrame
-) -> DataFrame:
+def totals_by_month(classified: DataFrame, fact: DataFrame, dim_day: DataFrame) -> DataFrame:
     """Fact dollars against source dollars per (year, month) of the order date.
 
-    ``lines`` are order lines joined to their distinct orders, ``classified``
-    the output of :func:`classify_sales_lines`.  ``difference`` is
-    ``fact - (source - dropped)``: non-zero only where a line matched several
-    dimension rows.  Months come from the source side; missing sums are 0.
+    ``classified`` is the output of :func:`classify_sales_lines`.  It has every
+    line of the source, so one pass over it sums all lines and the dropped ones.
+    ``difference`` is ``fact - (source - dropped)``: non-zero only where a line
+    matched several dimension rows.  Months come from the source side; missing
+    sums are 0.
     """
     zero = F.lit(0).cast(DOLLARS)
 
-    def by_month(df: DataFrame, date_col: str, value: Column, name: str) -> DataFrame:
+    def by_month(df: DataFrame, date_col: str, **sums: Column) -> DataFrame:
         return (
             df.where(F.col(date_col).isNotNull())
             .groupBy(F.year(date_col).alias("year"), F.month(date_col).alias("month"))
-            .agg(F.coalesce(F.sum(value).cast(DOLLARS), zero).alias(name))
+            .agg(*[F.coalesce(F.sum(value).cast(DOLLARS), zero).alias(name) for name, value in sums.items()])
         )
 
     dollars = F.col("quantity") * F.col("unit_price")
-    source = by_month(lines, "order_date", dollars, "source_dollars")
-    dropped = by_month(
-        classified.where(F.col("reason").isNotNull()), "order_date", dollars, "dropped_dollars"
-    )
+    dropped = F.when(F.col("reason").isNotNull(), dollars)
+    source = by_month(classified, "order_date", source_dollars=dollars, dropped_dollars=dropped)
     fact_days = fact.select("day_key", "order_dollars").join(
         dim_day.select("day_key", "full_date"), "day_key"
     )
-    fact_m = by_month(fact_days, "full_date", F.col("order_dollars"), "fact_dollars")
-    out = source.join(fact_m, ["year", "month"], "left").join(dropped, ["year", "month"], "left")
+    fact_m = by_month(fact_days, "full_date", fact_dollars=F.col("order_dollars"))
     f = F.coalesce(F.col("fact_dollars"), zero)
-    d = F.coalesce(F.col("dropped_dollars"), zero)
-    return out.select(
+    return source.join(fact_m, ["year", "month"], "left").select(
         "year",
         "month",
         "source_dollars",
         f.alias("fact_dollars"),
-        d.alias("dropped_dollars"),
-        (f - (F.col("source_dollars") - d)).cast(DOLLARS).alias("difference"),
+        "dropped_dollars",
+        (f - (F.col("source_dollars") - F.col("dropped_dollars"))).cast(DOLLARS).alias("difference"),
     )
 
 

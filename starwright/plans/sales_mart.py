@@ -249,10 +249,8 @@ def fact_source_totals_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-by-month sales fact dollars against source dollars kept and dropped."""
     src = _sources(spark, source_dir)
     mart = load_sales_star(src, run_warehouse(spark, "sales"))
-    lines = _dated_lines(src)
-    classified = classified_lines(src)
     return facts.totals_by_month(
-        lines, classified, mart.table("fact_sales"), mart.table("dim_day")
+        classified_lines(src), mart.table("fact_sales"), mart.table("dim_day")
     ).orderBy("year", "month")
 
 

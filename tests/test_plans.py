@@ -164,3 +164,8 @@ def test_sales_fact_keeps_an_order_together_in_a_busy_month(spark, tmp_path, mon
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(fact) == 40 and len(set(fact)) == 1
+
+
+def test_totals_check_reads_the_lines_once(spark, small_dir):
+    text = plan_text(JOBS["fact_source_totals_check"](spark, small_dir))
+    assert len(re.findall(r"FileScan parquet.*order_details\.parquet", text)) == 1
