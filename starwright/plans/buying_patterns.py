@@ -17,6 +17,8 @@ from starwright.sources.warehouse import run_warehouse
 ONE_ORDER_IN = 1000
 #: log2 of a buyer sketch's registers: numbers are off by 0.8% at one standard deviation, small ones exact.
 SKETCH_SIZE = 14
+#: Orders of a customer and category that are compared in one group.
+STRETCH = 1000
 FORECAST_MONTHS = dt.date(1998, 7, 1), dt.date(1999, 1, 1)
 #: Months of past demand that a forecast rests on.
 PAST_MONTHS = 24
@@ -58,13 +60,16 @@ def switches(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFr
     """Switches between products of a category: two orders with only the one, then two with only the other.
 
     ``orders`` has one row per order.  A customer's orders are numbered month
-    by month, and each run of four is one group, so no task needs all orders
-    of a customer.
+    by month and compared in stretches, so no task needs all orders of a
+    customer.  A stretch lends its first three orders to the one before it, where
+    a run of four may have started.  Lines are shuffled by order, where they are summed up and
+    also meet their order.
     """
     customer = ["customer_id", "category_id"]
     held = (
         lines.select("order_id", "product_id")
         .join(products.select("product_id", "category_id").dropna(), "product_id")
+        .repartition("order_id")
         .groupBy("order_id", "category_id")
         .agg(F.min("product_id").alias("first"), F.max("product_id").alias("last"))
         .join(orders.dropna(subset=["customer_id", "order_date"]), "order_id")
@@ -76,16 +81,18 @@ def switches(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFr
     in_month = Window.partitionBy(*customer, "month").orderBy("order_date", "order_id")
     numbered = held.withColumn("number", F.row_number().over(in_month)).join(months, [*customer, "month"])
     only = numbered.where("first = last").select(*customer, F.col("first").alias("product"), F.expr("before + number as at"))
-    runs = only.select(*customer, "product", F.posexplode(F.array(*[F.col("at") - i for i in range(4)])).alias("place", "start"))
-    old, new = (F.when(F.col("place").isin(*places), F.col("product")) for places in ((0, 1), (2, 3)))
+    own, lent_to = (F.floor(F.greatest(F.col("at") - back, F.lit(0)) / STRETCH) for back in (0, 3))
+    along = Window.partitionBy(*customer, "stretch").orderBy("at")
     made = (
-        runs.groupBy(*customer, "start")
-        .agg(
-            F.count("*").alias("n"),
-            F.min(old).alias("from_product_id"), F.max(old).alias("old"),
-            F.min(new).alias("to_product_id"), F.max(new).alias("new"),
+        only.withColumn("stretch", F.explode(F.array_distinct(F.array(own, lent_to))))
+        .select(
+            "customer_id",
+            (own == F.col("stretch")).alias("starts_here"),
+            (F.lead("at", 3).over(along) == F.col("at") + 3).alias("in_a_row"),
+            F.col("product").alias("from_product_id"), F.lead("product", 1).over(along).alias("second"),
+            F.lead("product", 2).over(along).alias("to_product_id"), F.lead("product", 3).over(along).alias("fourth"),
         )
-        .where("n = 4 and from_product_id = old and to_product_id = new and old != new")
+        .where("starts_here and in_a_row and from_product_id = second and to_product_id = fourth and second != fourth")
     )
     return (
         made.groupBy("from_product_id", "to_product_id", "customer_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter
 from itertools import combinations
 from math import prod
@@ -44,6 +45,26 @@ def test_switches_may_share_orders(spark):
     assert {tuple(r) for r in found.collect()} == {(1, 2, 3, 3), (2, 1, 1, 1)}
 
 
+def test_switches_across_stretches_shuffle_lines_by_order_alone(spark, monkeypatch):
+    monkeypatch.setattr(buying_patterns, "STRETCH", 4)
+    rng = random.Random(5)
+    bought = {c: [rng.choice((1, 2)) for _ in range(40)] for c in "ABC"}
+    orders = [(100 * i + n, c, dt.date(1997, 1, 1) + dt.timedelta(n)) for i, c in enumerate(bought) for n in range(40)]
+    lines = [(100 * i + n, p) for i, items in enumerate(bought.values()) for n, p in enumerate(items)]
+    made = Counter((a, b, c) for c, items in bought.items() for a, a2, b, b2 in zip(items, items[1:], items[2:], items[3:]) if a == a2 != b == b2)
+    found = buying_patterns.switches(
+        spark.createDataFrame(orders, "order_id long, customer_id string, order_date date"),
+        spark.createDataFrame(lines, "order_id long, product_id long"),
+        spark.createDataFrame([(1, 5), (2, 5)], "product_id long, category_id long"),
+    )
+    pairs = {(a, b) for a, b, _ in made}
+    assert {tuple(r) for r in found.collect()} == {
+        (a, b, sum(made[a, b, c] for c in bought), sum((a, b, c) in made for c in bought)) for a, b in pairs
+    }
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\(order_id#\d+L, category_id", plan)
+
+
 BUYERS = """
 WITH sold AS (
     SELECT DISTINCT g.category_name, o.customer_id, date_trunc('month', o.order_date)::DATE AS month
