@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from starwright.operators import deliveries as operators
-from starwright.operators.facts import SALES_COLUMNS
+from starwright.operators.facts import SALES_COLUMNS, sales_lines
 from starwright.plans import deliveries, sales_mart
 from starwright.sources.deliveries import DeliveredTables
 from starwright.sources.operational import SourceTables
@@ -38,6 +38,17 @@ def test_refresh_keeps_keys_and_equals_a_new_star(spark, odd_dir):
     assert all(rows.where("status = 'new'").isEmpty() for rows in again.values())
 
 
+def test_delivered_lines_are_shuffled_once_on_their_way_to_the_orders(spark, odd_dir):
+    later = DeliveredTables(spark, odd_dir)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = sales_lines(SourceTables(spark, odd_dir)["order_headers"], later["order_details"])
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning(order_id") == 2
+
+
 def test_guarded_load_refuses_and_accepts(spark, small_dir, odd_dir):
     refused = {r.table_name: r for r in deliveries.guarded_sales_star_load(spark, odd_dir).collect()}
     customers = refused["dim_customer"]
