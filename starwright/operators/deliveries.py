@@ -47,13 +47,14 @@ def changed_sales(before: DataFrame, after: DataFrame) -> DataFrame:
     """Fact rows that were added, removed or changed, matched by their natural values.
 
     Both facts are summed side by side in one grouped pass, so their surrogate
-    keys may differ.
+    keys may differ.  Rows are shuffled as stored, by what the lines of an order
+    share, because they pack better than half-finished sums.
     """
     rows = before.select(*SALES_GRAIN, "quantity_ordered", "order_dollars", F.lit(False).alias("is_new")).unionByName(
         after.select(*SALES_GRAIN, "quantity_ordered", "order_dollars", F.lit(True).alias("is_new"))
     )
     old, new = ~F.col("is_new"), F.col("is_new")
-    summed = rows.groupBy(*SALES_GRAIN).agg(
+    summed = rows.repartition("employee_id", "customer_id", "full_date").groupBy(*SALES_GRAIN).agg(
         F.when(~F.bool_or(old), "added").when(~F.bool_or(new), "removed").otherwise("changed").alias("status"),
         F.sum(F.when(old, F.col("quantity_ordered"))).alias("old_quantity"),
         F.sum(F.when(new, F.col("quantity_ordered"))).alias("new_quantity"),

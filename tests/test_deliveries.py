@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 from starwright.operators import deliveries as operators
 from starwright.operators.facts import SALES_COLUMNS, sales_lines
 from starwright.plans import deliveries, sales_mart
@@ -49,6 +52,18 @@ def test_delivered_lines_are_shuffled_once_on_their_way_to_the_orders(spark, odd
     assert plan.count("Exchange hashpartitioning(order_id") == 2
 
 
+def test_facts_are_compared_in_one_shuffle_of_stored_rows(spark):
+    # Made-up fact rows: one as before, one changed, one removed and one added.
+    columns = "product_id long, employee_id long, customer_id string, full_date date, quantity_ordered long, order_dollars decimal(38,2)"
+    day, cents = dt.date(1997, 1, 1), Decimal("2.50")
+    before = spark.createDataFrame([(1, 1, "A", day, 1, cents), (2, 1, "A", day, 1, None), (3, 1, "A", day, 1, cents)], columns)
+    after = spark.createDataFrame([(1, 1, "A", day, 1, cents), (2, 1, "A", day, 1, cents), (4, 1, "A", day, 1, cents)], columns)
+    changed = operators.changed_sales(before, after)
+    assert sorted((r.product_id, r.status) for r in changed.collect()) == [(2, "changed"), (3, "removed"), (4, "added")]
+    plan = changed._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange") == 1 and plan.index("partial_sum") < plan.index("Exchange")
+
+
 def test_guarded_load_refuses_and_accepts(spark, small_dir, odd_dir):
     refused = {r.table_name: r for r in deliveries.guarded_sales_star_load(spark, odd_dir).collect()}
     customers = refused["dim_customer"]
