@@ -60,6 +60,24 @@ def distinct_orders(order_headers: DataFrame, columns: Sequence[str]) -> DataFra
     return order_headers.select(*cols).repartition("order_id").distinct()
 
 
+#: Order lines that one task joins with their orders.
+LINES_PER_SHARE = 1_000_000
+
+
+def orders_for_lines(order_headers: DataFrame, order_details: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`distinct_orders` in shares small enough to meet their lines in one task each.
+
+    The number of shares follows the number of lines, so a task's memory does not
+    grow with the tables.  Few lines are left to adaptive execution, which gives
+    every core a part.  The lines must not be partitioned yet: they follow the orders.
+    """
+    shares = -(-order_details.count() // LINES_PER_SHARE)
+    if shares <= order_headers.sparkSession.sparkContext.defaultParallelism:
+        return distinct_orders(order_headers, columns)
+    cols = list(dict.fromkeys(["order_id", *columns]))
+    return order_headers.select(*cols).repartition(shares, "order_id").distinct()
+
+
 def order_lines(
     order_details: DataFrame, orders: DataFrame, line_columns: Sequence[str] = ()
 ) -> DataFrame:

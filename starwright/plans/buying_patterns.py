@@ -8,7 +8,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starwright.operators.facts import distinct_orders
+from starwright.operators.facts import distinct_orders, orders_for_lines
 from starwright.plans.sales_mart import FACT, SalesStar, load_sales_star
 from starwright.sources.operational import SourceTables
 from starwright.sources.warehouse import run_warehouse
@@ -177,5 +177,5 @@ def forecast_demand(
 def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly demand forecasts for purchasing, and for past months to compare with what was sold."""
     src = SourceTables(spark, source_dir)
-    orders = distinct_orders(src["order_headers"], ["order_date"])
+    orders = orders_for_lines(src["order_headers"], src["order_details"], ["order_date"])
     return forecast_demand(orders, src["order_details"], src["products"])
