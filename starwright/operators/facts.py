@@ -234,7 +234,7 @@ def fact_orders(
     dim_day: DataFrame,
 ) -> DataFrame:
     """Quantity ordered per product, customer and order day of the given calendar."""
-    orders = distinct_orders(order_headers, ["customer_id", "order_date"])
+    orders = orders_for_lines(order_headers, order_details, ["customer_id", "order_date"])
     fact = build_fact(
         order_lines(order_details, orders),
         [product_lookup(dim_product), customer_lookup(dim_customer), day_lookup(dim_day)],
@@ -257,8 +257,9 @@ def fact_shipments(
     The day is the order date by default; ``date_col="shipped_date"`` dates
     each shipment by the day it left instead.
     """
-    orders = distinct_orders(
+    orders = orders_for_lines(
         order_headers.where(F.col("shipped_date").isNotNull()),
+        order_details,
         ["customer_id", "ship_via", date_col],
     )
     fact = build_fact(

@@ -19,7 +19,7 @@ def test_more_lines_make_more_shares(spark, small_dir, monkeypatch):
     assert multiset(orders.collect()) == multiset(facts.distinct_orders(src["order_headers"], ["order_date"]).collect())
 
 
-@pytest.mark.parametrize("name", ["product_demand_forecast"])
+@pytest.mark.parametrize("name", ["product_demand_forecast", "fact_orders", "fact_shipments", "source_product_sales"])
 def test_shares_do_not_change_results(spark, odd_dir, monkeypatch, name):
     expected = multiset(JOBS[name](spark, odd_dir).collect())
     monkeypatch.setattr(facts, "LINES_PER_SHARE", 50)
