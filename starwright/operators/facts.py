@@ -178,11 +178,11 @@ def month_of(date_col: str) -> Column:
     return F.year(date_col) * 100 + F.month(date_col)
 
 
-def busy_months(order_headers: DataFrame) -> dict[int, int]:
-    """How many shares each month needs that has more than one share of orders."""
-    months = order_headers.groupBy(month_of("order_date").alias("month")).count()
-    busy = months.dropna().where(F.col("count") > ORDERS_PER_SHARE).collect()
-    return {r["month"]: -(-r["count"] // ORDERS_PER_SHARE) for r in busy}
+def busy_months(order_headers: DataFrame) -> tuple[dict[int, int], int]:
+    """How many shares each month needs that has more than one share of orders, and the number of other months."""
+    months = order_headers.groupBy(month_of("order_date").alias("month")).count().dropna().collect()
+    busy = {r["month"]: -(-r["count"] // ORDERS_PER_SHARE) for r in months if r["count"] > ORDERS_PER_SHARE}
+    return busy, len(months) - len(busy)
 
 
 def fact_sales(
@@ -199,28 +199,34 @@ def fact_sales(
     The joined lines are then shuffled once, by month and, in busy months, by share.
     Each share holds whole fact rows, so they are summed in place and can be stored
     by month without another shuffle.  It also holds whole orders: their lines stay
-    next to each other, so what they have in common takes little room.
+    next to each other, so what they have in common takes little room.  Once months are
+    busy, every share has a task of its own.
     """
 
     def keyed(rows: DataFrame, lk: Lookup) -> DataFrame:
         named = [F.col(theirs).alias(ours) for ours, theirs in lk.on.items()]
         return rows.join(lk.dimension.select(lk.key, *named), list(lk.on))
 
-    shares = F.lit(1)
-    for month, count in busy_months(order_headers).items():
-        shares = F.when(F.col("month") == month, count).otherwise(shares)
+    busy, tasks = busy_months(order_headers)
+    share = F.pmod(F.year("full_date") * 12 + F.month("full_date"), F.lit(max(tasks, 1)))
+    for month, count in busy.items():
+        own = F.pmod(F.hash("customer_key", "employee_key", "day_key"), F.lit(count)) + tasks
+        share = F.when(F.col("month") == month, own).otherwise(share)
+        tasks += count
     orders = order_headers.select("order_id", "customer_id", "employee_id", "order_date")
     for lookup in (employee_lookup(dim_employee), customer_lookup(dim_customer), day_lookup(dim_day)):
         orders = keyed(orders, lookup)
     lines = keyed(order_lines(order_details, distinct_orders(orders, orders.columns)), product_lookup(dim_product))
     of_order = ("day_key", "customer_key", "employee_key", "employee_id", "customer_id", "full_date")
-    return (
+    lines = (
         lines.withColumnRenamed("order_date", "full_date")
         .withColumn("month", month_of("full_date"))
-        .withColumn("share", F.pmod(F.hash("customer_key", "employee_key", "day_key"), shares))
+        .withColumn("share", share)
         .select("month", "share", *of_order, "product_key", "product_id", "quantity", "unit_price")
-        .repartition("month", "share")
-        .groupBy("month", "share", *SALES_COLUMNS[:8])
+    )
+    lines = lines.repartitionById(tasks, F.col("share")) if busy else lines.repartition("month", "share")
+    return (
+        lines.groupBy("month", "share", *SALES_COLUMNS[:8])
         .agg(sum_measure(QUANTITY_ORDERED), sum_measure(ORDER_DOLLARS))
         .select(*SALES_COLUMNS)
     )
